@@ -6,9 +6,10 @@ from talad.functions.dates import (
     parse_sheet_date,
     parse_sheet_month,
     parse_instant,
-    parse_sheet_instant,
     parse_time_of_day,
+    with_sheet_dates,
     local_day,
+    local_midnight,
     local_month,
     epoch_ms_day,
 )
@@ -19,8 +20,8 @@ from talad.functions.payload import jfield
 
 __all__ = [
     "sheet_trim", "strip_tags", "clean_phone", "blank_to_null", "is_blank",
-    "BUSINESS_TZ", "parse_sheet_date", "parse_sheet_month", "parse_instant", "parse_sheet_instant",
-    "parse_time_of_day", "local_day", "local_month", "epoch_ms_day",
+    "BUSINESS_TZ", "parse_sheet_date", "parse_sheet_month", "parse_instant",
+    "parse_time_of_day", "with_sheet_dates", "local_day", "local_midnight", "local_month", "epoch_ms_day",
     "parse_money", "parse_money_or_zero", "parse_count", "to_money", "to_sum",
     "charge_code", "is_electric", "stall_prefix", "stall_number", "jfield",
 ]

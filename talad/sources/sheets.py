@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from talad.functions.dates import (
-    parse_instant, parse_sheet_date, parse_sheet_instant, parse_time_of_day, epoch_ms_day,
-)
+from talad.functions.dates import epoch_ms_day, parse_instant, parse_time_of_day, with_sheet_dates
 from talad.functions.numbers import parse_count, parse_money, parse_money_or_zero, money_is_bad, MONEY
 from talad.functions.text import blank_to_null, clean_phone, is_blank, sheet_trim, strip_tags
 
@@ -46,6 +44,7 @@ def type_vendor_rows(vs: DataFrame) -> DataFrame:
     special, special_bad = parse_elec_special(F.col("elec_special"))
     status = F.lower(sheet_trim(F.col("status")))
     vtype = sheet_trim(F.col("type"))
+    vs = with_sheet_dates(vs, instants={"_created": "created_at", "_updated": "updated_at"})
     return vs.select(
         "row_no", "market_id",
         sheet_trim(F.col("lock")).alias("lock_id"),
@@ -66,8 +65,8 @@ def type_vendor_rows(vs: DataFrame) -> DataFrame:
         parse_money_or_zero(F.col("unpaid_penalty")).alias("unpaid_penalty"),
         parse_money_or_zero(F.col("unpaid_other")).alias("unpaid_other"),
         F.col("unpaid_other_label"),
-        parse_sheet_instant(F.col("created_at")).alias("created_at"),
-        parse_sheet_instant(F.col("updated_at")).alias("updated_at"),
+        F.col("_created").alias("created_at"),
+        F.col("_updated").alias("updated_at"),
         money_is_bad(F.col("dailyRate")).alias("_rate_bad"),
         special_bad.alias("_special_bad"),
     )
@@ -79,11 +78,12 @@ def load_vendor_sheet(vs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows with a blank stall id are quarantined and not output. A non-numeric
     daily rate (NULL) or an unknown status is output and also quarantined.
     """
-    typed = type_vendor_rows(vs)
-    blank_lock = typed.filter(F.col("lock_id") == "")
-    kept = typed.filter(F.col("lock_id") != "")
-    w = Window.partitionBy("market_id", "lock_id").orderBy(F.col("row_no").desc())
-    current = kept.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    keyed = vs.withColumn("_lock", sheet_trim(F.col("lock")))
+    blank_lock = keyed.filter(F.col("_lock") == "").select("row_no", "market_id")
+    w = Window.partitionBy("market_id", "_lock").orderBy(F.col("row_no").desc())
+    winners = keyed.filter(F.col("_lock") != "").withColumn("_rn", F.row_number().over(w)) \
+        .filter("_rn = 1").drop("_rn", "_lock")
+    current = type_vendor_rows(winners)
     quarantine = (
         _quarantine(blank_lock, F.lit(True), "blank_lock")
         .unionByName(_quarantine(current, F.col("_rate_bad"), "bad_daily_rate"))
@@ -99,9 +99,9 @@ def live_vendors(vendors: DataFrame) -> DataFrame:
 
 def load_leave_sheet(leave: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed leave log: clean dates and times, every row kept, unreadable dates flagged."""
-    date = parse_sheet_date(F.col("date"))
+    date = F.col("_date")
     time = parse_time_of_day(F.col("time"))
-    typed = leave.select(
+    typed = with_sheet_dates(leave, dates={"_date": "date"}).select(
         "row_no", "id", "market_id", "lock_id", "zone", "shop",
         F.lower(sheet_trim(F.col("type"))).alias("type"),
         "note", "manager",
@@ -123,10 +123,10 @@ def booking_cancelled(cancelled: Column, original_status: Column) -> Column:
 
 def load_booking_sheet(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed day bookings with clean dates, money, phone and one cancelled flag."""
-    date = parse_sheet_date(F.col("date"))
+    date = F.col("_date")
     price = parse_money(F.col("price"))
     total = parse_money(F.col("total"))
-    typed = bookings.select(
+    typed = with_sheet_dates(bookings, dates={"_date": "date"}).select(
         "row_no", "id", "market_id", "lock_id", "zone", "vendor_name",
         clean_phone(F.col("phone")).alias("phone"),
         "product",
@@ -155,9 +155,9 @@ def split_zone_pref(col: Column) -> Column:
 def load_queue_sheet(queue: DataFrame) -> DataFrame:
     """Typed floating queue: status, dates, amounts and preferred zones as a list."""
     status = F.lower(sheet_trim(F.col("status")))
-    return queue.select(
+    return with_sheet_dates(queue, dates={"_date": "market_date"}).select(
         "row_no", "id", "market_id",
-        parse_sheet_date(F.col("market_date")).alias("market_date"),
+        F.col("_date").alias("market_date"),
         "vendor_name", "phone",
         split_zone_pref(F.col("zone_pref")).alias("zone_pref"),
         "note",
@@ -183,9 +183,9 @@ def activity_id_ms(id_col: Column) -> Column:
 
 def load_activity_sheet(activity: DataFrame) -> DataFrame:
     """Typed activity log with an event day from the date text or the id's milliseconds."""
-    date = parse_sheet_date(F.col("date"))
+    date = F.col("_date")
     id_ms = activity_id_ms(F.col("id"))
-    return activity.select(
+    return with_sheet_dates(activity, dates={"_date": "date"}).select(
         "row_no", "id", "market_id", "user",
         sheet_trim(F.col("type")).alias("category"),
         "message", "detail",
