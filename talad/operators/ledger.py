@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from talad.functions.charges import ELECTRIC_TYPE, RENT_TYPE, charge_code, is_electric
 from talad.functions.numbers import MONEY, SUM
 
-ZERO = F.lit(0).cast(SUM)
+
+def _zero():
+    return F.lit(0).cast(SUM)
 
 
 def classify_charges(charges: DataFrame) -> DataFrame:
@@ -56,12 +58,12 @@ def account_balances(leases: DataFrame, charges: DataFrame, include_closed: bool
     totals = lease_totals(ch)
     j = ls.select(F.col("id").alias("lease_id"), "market_id", "lock_id", "vendor_name", "started_on", "ended_at") \
         .join(totals, "lease_id", "left")
-    out = F.coalesce(F.col("outstanding"), ZERO)
-    elec = F.coalesce(F.col("outstanding_electric"), ZERO)
+    out = F.coalesce(F.col("outstanding"), _zero())
+    elec = F.coalesce(F.col("outstanding_electric"), _zero())
     return j.select(
         "lease_id", "market_id", "lock_id", "vendor_name", "started_on", "ended_at",
-        F.coalesce(F.col("charged"), ZERO).alias("charged"),
-        F.coalesce(F.col("paid"), ZERO).alias("paid"),
+        F.coalesce(F.col("charged"), _zero()).alias("charged"),
+        F.coalesce(F.col("paid"), _zero()).alias("paid"),
         out.alias("outstanding"),
         elec.alias("outstanding_electric"),
         (out - elec).cast(SUM).alias("outstanding_other"),
@@ -143,8 +145,8 @@ def payment_history(payments: DataFrame, allocations: DataFrame, charges: DataFr
     return p.join(split, p["id"] == split["payment_id"], "left").select(
         p["id"].alias("payment_id"), "lease_id", "market_id", "lock_id", "date", "method",
         (F.col("amount") + F.col("penalty") + F.col("other_fee")).cast(SUM).alias("gross"),
-        F.coalesce(F.col("electric"), ZERO).alias("electric"),
-        F.coalesce(F.col("non_electric"), ZERO).alias("non_electric"),
+        F.coalesce(F.col("electric"), _zero()).alias("electric"),
+        F.coalesce(F.col("non_electric"), _zero()).alias("non_electric"),
         F.row_number().over(w).alias("rank"),
     )
 

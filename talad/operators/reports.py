@@ -8,7 +8,7 @@ from talad.functions.charges import charge_code, is_electric
 from talad.functions.dates import local_day, parse_sheet_date, parse_sheet_month
 from talad.functions.numbers import SUM
 from talad.functions.ordering import stall_number, stall_prefix
-from talad.operators.ledger import ZERO, account_balances
+from talad.operators.ledger import account_balances
 from talad.operators.ordinals import ordinal_within
 
 

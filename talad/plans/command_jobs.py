@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talad.operators import changes
+from talad.operators import leave as leave_ops
 from talad.operators import ledger_commands as lc
+from talad.operators import vendors as vendors_ops
+from talad.plans.sheet_jobs import bookings_typed, leave_typed, queue_typed, vendors as _vendor_table
 from talad.sources.tables import read_table
 
 
@@ -31,3 +35,66 @@ def close_leases(spark: SparkSession, base_dir: str) -> DataFrame:
 def post_monthly_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     return lc.post_monthly_charges(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "vendor_leases"),
                                    _t(spark, base_dir, "vendor_charges"))
+
+
+def _vendors(spark, base_dir):
+    return _vendor_table(spark, base_dir)
+
+
+def upsert_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, table = vendors_ops.apply_vendor_saves(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    return table.select("market_id", "lock_id", "zone", "name", "phone", "product", "type", "daily_rate", "status",
+                        "created_at", "updated_at")
+
+
+def guard_vendor_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    guard, _ = vendors_ops.apply_vendor_saves(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    return guard
+
+
+def delete_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    res, _ = vendors_ops.delete_vendors(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    return res
+
+
+def move_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vendors_ops.move_vendors(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+
+
+def backfill_leases(spark: SparkSession, base_dir: str, as_of: str = "2027-01-01") -> DataFrame:
+    return vendors_ops.backfill_leases(_vendors(spark, base_dir), _t(spark, base_dir, "vendor_leases"), as_of)
+
+
+def refresh_vendor_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vendors_ops.refresh_vendor_status(_vendors(spark, base_dir), _t(spark, base_dir, "vendor_leases"),
+                                             _t(spark, base_dir, "vendor_charges"))
+
+
+def apply_leave_commands(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows, _ = leave_ops.apply_leave_commands(leave_typed(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    return rows
+
+
+def append_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.append_bookings(_t(spark, base_dir, "api_requests"), bookings_typed(spark, base_dir))
+
+
+def cancel_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.cancel_bookings(_t(spark, base_dir, "api_requests"), bookings_typed(spark, base_dir),
+                                   queue_typed(spark, base_dir))
+
+
+def enqueue_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.enqueue_requests(_t(spark, base_dir, "api_requests"))
+
+
+def append_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.append_payments(_t(spark, base_dir, "api_requests"))
+
+
+def derive_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.derive_activity(_t(spark, base_dir, "api_requests"))
+
+
+def audit_access(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.audit_access(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "markets"))
