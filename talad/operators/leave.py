@@ -18,6 +18,15 @@ _LEAVE_SCHEMA = ("kind string, id string, market_id long, lock_id string, date d
 
 
 def _leave_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
+    """Replay one stall's commands; each stall-day holds at most one leave or absence row."""
+    out = []
+    for day, cd in c.groupby("date", sort=False):
+        sd = s[s["date"] == day] if len(s) else s
+        out.extend(_leave_day(cd, sd))
+    return pd.DataFrame(out, columns=[f.split(" ")[0] for f in _LEAVE_SCHEMA.split(", ")])
+
+
+def _leave_day(c: pd.DataFrame, s: pd.DataFrame) -> list:
     market, lock, day = c["market_id"].iloc[0], c["lock_id"].iloc[0], c["date"].iloc[0]
     row = None
     if len(s):
@@ -36,10 +45,9 @@ def _leave_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
                                "date": day, "type": row["type"], "note": None, "manager": r.manager,
                                "created_at": r.ts, "zone": row.get("zone"), "shop": row.get("shop")})
             row = None
-    out = traces
     if row is not None:
-        out = out + [{"kind": "row", "market_id": market, "lock_id": lock, "date": day, **row}]
-    return pd.DataFrame(out, columns=[f.split(" ")[0] for f in _LEAVE_SCHEMA.split(", ")])
+        traces.append({"kind": "row", "market_id": market, "lock_id": lock, "date": day, **row})
+    return traces
 
 
 def apply_leave_commands(leave_typed: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +73,8 @@ def apply_leave_commands(leave_typed: DataFrame, requests: DataFrame) -> tuple[D
     start = dedupe_leave(leave_typed).select("market_id", "lock_id", "date", "id", "type", "note", "manager",
                                              "created_at", "zone", "shop")
     key = ["market_id", "lock_id", "date"]
-    res = replay(fold_cmds, start, key, _leave_step, _LEAVE_SCHEMA)
+    touched = start.join(fold_cmds.select(*key).distinct(), key, "left_semi")
+    res = replay(fold_cmds, touched, ["market_id", "lock_id"], _leave_step, _LEAVE_SCHEMA)
     cols = ["id", "market_id", "lock_id", "date", "type", "note", "manager", "created_at"]
     untouched = start.join(fold_cmds.select(*key).distinct(), key, "left_anti").select(*cols)
     lease_cancel_rows = leave_typed.filter(F.col("type") == "lease_cancel").select(*cols)

@@ -129,7 +129,7 @@ def close_leases(requests: DataFrame, leases: DataFrame, charges: DataFrame) ->
 
 
 def _post_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-    """Apply posting rows of one (lease, month) in (seq, position) order."""
+    """Apply posting rows of one lease in (seq, position) order; rows match within their month."""
     rows = [dict(r) for r in s.to_dict("records")]
     for r in rows:
         r["new"] = False
@@ -138,7 +138,7 @@ def _post_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
         amt = int(r.amount)
         target = None
         if r.code in ("rent", "electric"):
-            same = [x for x in rows if x["code"] == r.code]
+            same = [x for x in rows if x["code"] == r.code and x["billing_month"] == r.billing_month]
             if same:
                 target = min(same, key=lambda x: (x["new"], x["id"] if not x["new"] else x["order"]))
         if target is not None:
@@ -146,7 +146,8 @@ def _post_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
             target["charge_type"] = r.charge_type
             target["description"] = r.description
             target["changed"] = True
-        elif amt > 0 and not any(x["charge_type"] == r.charge_type and x["description"] == r.description for x in rows):
+        elif amt > 0 and not any(x["billing_month"] == r.billing_month and x["charge_type"] == r.charge_type
+                                 and x["description"] == r.description for x in rows):
             rows.append({"id": None, "lease_id": r.lease_id, "lock_id": r.lock_id, "billing_month": r.billing_month,
                          "charge_type": r.charge_type, "code": r.code, "description": r.description, "amount": amt,
                          "paid_amount": 0, "new": True, "order": (int(r.seq), int(r.pos)), "changed": True})
@@ -195,7 +196,9 @@ def apply_postings(rows: DataFrame, leases: DataFrame, charges: DataFrame) -> Da
                         to_cents(F.col("amount")).alias("amount"), to_cents(F.col("paid_amount")).alias("paid_amount"))
     schema = ("id long, lease_id long, lock_id string, billing_month date, charge_type string, description string, "
               "amount long, paid_amount long, new_seq long, new_pos long")
-    changed = replay(r, st, ["lease_id", "billing_month"], _post_step, schema)
+    # Touched leases only; only the months the postings name are sent along.
+    st = st.join(r.select("lease_id", "billing_month").distinct(), ["lease_id", "billing_month"], "left_semi")
+    changed = replay(r, st, ["lease_id"], _post_step, schema)
     updated = changed.filter(F.col("id").isNotNull())
     inserted = changed.filter(F.col("id").isNull())
     max_id = charges.agg(F.max("id").alias("_max"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talad.operators import views
-from talad.plans.sheet_jobs import activity_typed, bookings_typed, leave_typed, queue_typed
+from talad.operators import billing, board, views
+from talad.plans.sheet_jobs import activity_typed, bookings_typed, leave_typed, queue_typed, vendors
 from talad.sources.tables import read_table
 
 
@@ -59,3 +59,25 @@ def distinct_floating_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_writes_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.late_writes_report(read_table(spark, base_dir, "markets"), leave_typed(spark, base_dir),
                                     bookings_typed(spark, base_dir))
+
+
+def stall_board(spark: SparkSession, base_dir: str, date: str = "2026-12-29") -> DataFrame:
+    return board.stall_board(read_table(spark, base_dir, "stalls"), read_table(spark, base_dir, "markets"),
+                             vendors(spark, base_dir), leave_typed(spark, base_dir), bookings_typed(spark, base_dir), date)
+
+
+def available_stalls(spark: SparkSession, base_dir: str, date: str = "2026-12-29", zones: list | None = None) -> DataFrame:
+    return board.available_stalls(stall_board(spark, base_dir, date), zones)
+
+
+def publish_public_status(spark: SparkSession, base_dir: str, date: str = "2026-12-29") -> DataFrame:
+    markets = read_table(spark, base_dir, "markets")
+    settings = billing.resolve_settings(markets, read_table(spark, base_dir, "api_requests"))
+    return board.public_status(markets, vendors(spark, base_dir), leave_typed(spark, base_dir),
+                               queue_typed(spark, base_dir), bookings_typed(spark, base_dir), settings, date)
+
+
+def market_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return board.market_day_occupancy(read_table(spark, base_dir, "markets"), read_table(spark, base_dir, "stalls"),
+                                      read_table(spark, base_dir, "vendor_leases"), leave_typed(spark, base_dir),
+                                      bookings_typed(spark, base_dir))
