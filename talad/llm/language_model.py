@@ -20,7 +20,7 @@ from talad.llm.words import BASE, mix, word_hashes
 #: Stand for the start of a text, which is never counted as a token, and for its end, which is.
 BEGIN, END = mix(np.array([1, 2], np.uint64))
 BASE_PRIOR = 0.1
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 12 << 20
 PAIR = np.dtype([("count", "<u4"), ("groups", "<u4")])
 #: Of a word: its count; different words before it; how often it is followed; words after it seen once, twice, more often.
 WORD = np.dtype([(n, "<f4") for n in ("count_high", "count", "before", "after1", "after2", "after3")])
@@ -165,7 +165,7 @@ def score_documents(docs: DataFrame, train: str) -> DataFrame:
         pair_answers, word_answers = of(found, 1), of(found, 2)
         *pair_counts, all_pairs = sums(pair_answers)
         *word_counts, all_words, all_tokens = sums(word_answers)
-        pairs = HashArray(np.unique(tokens.pair), answers(pair_answers, PAIR))
+        pairs = HashArray(np.unique(tokens.pair), answers(pair_answers, PAIR)["count"])
         words = HashArray(np.unique(np.concatenate([tokens.word, [BEGIN]])), answers(word_answers, WORD))
         word, context = words.find(tokens.word), words.find(tokens.before)
         count, after = _count(word), _count(context)
@@ -177,7 +177,7 @@ def score_documents(docs: DataFrame, train: str) -> DataFrame:
         chance = (before - off[np.minimum(before, 3).astype(int)]) / max(all_pairs, 1) + spread / (all_words + 1)
 
         off = discounts(*pair_counts)
-        seen = pairs.find(tokens.pair)["count"].astype(np.float64)
+        seen = pairs.find(tokens.pair).astype(np.float64)
         back = sum(off[k] * context[f"after{k}"] for k in (1, 2, 3))
         known = after > 0
         total = np.where(known, after, 1)
