@@ -23,7 +23,7 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 

@@ -7,6 +7,7 @@ fills its own sequences in one pass over its documents and nothing is shuffled.
 
 from __future__ import annotations
 
+from base64 import b64decode
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,33 +22,40 @@ CACHE_WORDS = 1_000_000
 OUTPUT_ROWS = 4096
 
 
+#: How the vocabulary splits text into the parts that it merges bytes in.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class WordEncoder:
     """Byte-level BPE ids of texts, looked up word by word.
 
-    The vocabulary's split rule never joins a space to what precedes it, so a word with its leading
-    space always gets the same ids. Texts with runs of spaces are encoded whole.
+    `path` is a file of base64 tokens and their ranks. The split rule never joins a space to what precedes it, so a word
+    with its leading space always gets the same ids. Texts with runs of spaces are encoded whole. Strings that look like
+    special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.ids: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text."""
+        if "  " in text or "\0" in text:
+            return self._encode(text)
+        words = text.replace(" ", "\0 ").split("\0")
+        for word in set(words).difference(self.ids):
+            self.ids[word] = self._encode(word)
+        ids = b"".join(map(self.ids.__getitem__, words))
         if len(self.ids) > CACHE_WORDS:
             self.ids.clear()
-        words = [None if "  " in text else text.replace(" ", "\0 ").split("\0") if "\0" not in text else None for text in texts]
-        new = list(set().union(*(w for w in words if w)).difference(self.ids))
-        self.ids.update(zip(new, self._encode(new), strict=True))
-        whole = iter(self._encode([t for t, w in zip(texts, words, strict=True) if w is None]))
-        return [next(whole) if w is None else b"".join(map(self.ids.__getitem__, w)) for w in words]
+        return ids
 
 
 def piece_sizes(length: int, capacity: int, slack: float) -> Iterator[tuple[int, int]]:
@@ -77,7 +85,7 @@ def tail_lengths(total: int, capacity: int) -> list[int]:
 
 def pack(
     docs: DataFrame,
-    tokenizer_file: str,
+    rank_file: str,
     id_column: str = "doc_id",
     text_column: str = "text",
     capacity: int = 2048,
@@ -94,7 +102,7 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = WordEncoder(rank_file)
         end = np.array([end_id], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 40
         waiting: dict[int, list[tuple]] = {}
@@ -115,9 +123,8 @@ def pack(
 
         for batch in batches:
             for part in text_slices(batch, "text"):
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc, ids in zip(part.column("id").to_pylist(), encoder.encode(texts), strict=True):
-                    ids += end
+                for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    ids = encoder.encode(text or "") + end
                     total, start = len(ids) // 4, 0
                     for k, size in piece_sizes(total, capacity, slack):
                         group = waiting.setdefault(k, [])
