@@ -10,32 +10,19 @@ one row per partition, is combined in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-
-_POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from talad.sources.outputs import shared_folder
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d
-    return spark.sparkContext.getCheckpointDir()
+_POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint so a re-read sees identical partitions.
+    """Write the frame once and read that, so that every later read sees the same partitions.
 
-    Uses the cluster's checkpoint folder (``spark.checkpoint.dir``); when none is
-    configured the frame is returned as is and numbering relies on a
-    deterministic sort.
+    Without it the sort behind each read could sample other range borders, and numbers would clash.
     """
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if not d:
-        return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

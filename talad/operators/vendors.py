@@ -97,14 +97,19 @@ def _save_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
 
 def apply_vendor_saves(vendors: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replay saveVendor and registerVendorAccount per stall: ``(guard_results, vendor_table)``."""
-    c = commands(requests, "saveVendor", "registerVendorAccount").filter(F.col("json_ok"))
-    c = c.select("seq", "market_id", "ts", sheet_trim(jfield(F.col("v"), "$.data.lock")).alias("lock_id"),
-                 jfield(F.col("v"), "$.data").alias("data")).filter(F.col("lock_id").isNotNull() & (F.col("lock_id") != ""))
+    c = commands(requests, "saveVendor", "registerVendorAccount")
+    c = c.select("seq", "json_ok", "market_id", "ts", sheet_trim(jfield(F.col("v"), "$.data.lock")).alias("lock_id"),
+                 jfield(F.col("v"), "$.data").alias("data"))
+    usable = F.col("json_ok") & F.coalesce(F.col("lock_id") != "", F.lit(False))
+    unusable = c.filter(~F.coalesce(usable, F.lit(False))).select(
+        "seq", "market_id", "lock_id", F.lit(None).cast("string").alias("old_status"),
+        F.lit(None).cast("string").alias("new_status"), F.lit(False).alias("allowed"), F.lit("bad_request").alias("reason"))
+    c = c.filter(usable).drop("json_ok")
     st = vendors.select("market_id", "lock_id", *[to_cents(F.col(x)).alias(x) if x in ("daily_rate", "unpaid_penalty", "unpaid_other")
                                                  else F.col(x) for x in STATE_COLS])
     res = replay(c, st, ["market_id", "lock_id"], _save_step, _SAVE_SCHEMA)
     guard = res.filter(F.col("kind") == "cmd").select("seq", "market_id", "lock_id", "old_status", "new_status",
-                                                      "allowed", "reason")
+                                                      "allowed", "reason").unionByName(unusable)
     new_state = res.filter(F.col("kind") == "state").select(
         "market_id", "lock_id", *[from_cents(F.col(x)).alias(x) if x in ("daily_rate", "unpaid_penalty", "unpaid_other")
                                   else F.col(x) for x in STATE_COLS])

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from talad.operators import changes
 from talad.operators import leave as leave_ops
 from talad.operators import ledger_commands as lc
+from talad.operators import stall_days
 from talad.operators import vendors as vendors_ops
 from talad.plans.sheet_jobs import bookings_typed, leave_typed, queue_typed, vendors as _vendor_table
+from talad.sources.outputs import write_tables
 from talad.sources.tables import read_table
 
 
@@ -21,10 +23,12 @@ def admit_payments(spark: SparkSession, base_dir: str) -> DataFrame:
                              _t(spark, base_dir, "vendor_charges"))
 
 
-def reverse_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    res, _, _, _, _ = lc.reverse_payments(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "payments"),
+def reverse_payments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reverse payments; writes the results, the voided records and the ledger tables as they stand afterwards."""
+    tables = lc.reverse_payments(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "payments"),
                                           _t(spark, base_dir, "payment_allocations"), _t(spark, base_dir, "vendor_charges"))
-    return res
+    names = ("reversals", "voided_payments", "payments", "payment_allocations", "vendor_charges")
+    return write_tables(spark, dict(zip(names, tables)), out_dir)["reversals"]
 
 
 def close_leases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,8 +45,9 @@ def _vendors(spark, base_dir):
     return _vendor_table(spark, base_dir)
 
 
-def upsert_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_vendors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     _, table = vendors_ops.apply_vendor_saves(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    table = write_tables(spark, {"vendors": table}, out_dir)["vendors"]
     return table.select("market_id", "lock_id", "zone", "name", "phone", "product", "type", "daily_rate", "status",
                         "created_at", "updated_at")
 
@@ -52,9 +57,10 @@ def guard_vendor_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return guard
 
 
-def delete_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
-    res, _ = vendors_ops.delete_vendors(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
-    return res
+def delete_vendors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete vendors; writes the results and the vendors that are left."""
+    res, left = vendors_ops.delete_vendors(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    return write_tables(spark, {"deletions": res, "vendors": left}, out_dir)["deletions"]
 
 
 def move_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,9 +76,10 @@ def refresh_vendor_status(spark: SparkSession, base_dir: str) -> DataFrame:
                                              _t(spark, base_dir, "vendor_charges"))
 
 
-def apply_leave_commands(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows, _ = leave_ops.apply_leave_commands(leave_typed(spark, base_dir), _t(spark, base_dir, "api_requests"))
-    return rows
+def apply_leave_commands(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply leave commands; writes the leave log and the activity rows that cancellations leave behind."""
+    rows, traces = leave_ops.apply_leave_commands(leave_typed(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    return write_tables(spark, {"leave_log": rows, "activity_log": traces}, out_dir)["leave_log"]
 
 
 def append_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,17 +91,47 @@ def cancel_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
                                    queue_typed(spark, base_dir))
 
 
-def enqueue_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.enqueue_requests(_t(spark, base_dir, "api_requests"))
+def enqueue_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the rows to append to floating_queue."""
+    rows = changes.enqueue_requests(_t(spark, base_dir, "api_requests"))
+    return write_tables(spark, {"floating_queue": rows}, out_dir)["floating_queue"]
 
 
-def append_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.append_payments(_t(spark, base_dir, "api_requests"))
+def append_payments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the rows to append to payments."""
+    rows = changes.append_payments(_t(spark, base_dir, "api_requests"))
+    return write_tables(spark, {"payments": rows}, out_dir)["payments"]
 
 
-def derive_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.derive_activity(_t(spark, base_dir, "api_requests"))
+def derive_activity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the rows to append to activity_log."""
+    rows = changes.derive_activity(_t(spark, base_dir, "api_requests"))
+    return write_tables(spark, {"activity_log": rows}, out_dir)["activity_log"]
 
 
 def audit_access(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.audit_access(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "markets"))
+
+
+def cancel_queue_entries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cancel queue entries; writes the results and the queue and bookings tables."""
+    results, queue, bookings = stall_days.cancel_queue_entries(
+        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir), bookings_typed(spark, base_dir))
+    tables = {"results": results, "floating_queue": queue, "daily_bookings": bookings}
+    return write_tables(spark, tables, out_dir)["results"]
+
+
+def sell_queue_entries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sell queue entries; writes the results and the queue and bookings tables."""
+    results, queue, bookings = stall_days.sell_queue_entries(
+        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir), bookings_typed(spark, base_dir))
+    tables = {"results": results, "floating_queue": queue, "daily_bookings": bookings}
+    return write_tables(spark, tables, out_dir)["results"]
+
+
+def move_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move day bookings; writes the results and the queue and bookings tables."""
+    results, queue, bookings = stall_days.move_bookings(
+        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir), bookings_typed(spark, base_dir))
+    tables = {"results": results, "floating_queue": queue, "daily_bookings": bookings}
+    return write_tables(spark, tables, out_dir)["results"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talad.operators import cleaning
 from talad.sources import requests as rq
 from talad.sources import sheets
+from talad.sources.outputs import write_tables
 from talad.sources.tables import read_table
 
 VENDOR_COLUMNS = ["market_id", "lock_id", "zone", "name", "phone", "product", "type", "daily_rate",
@@ -19,9 +20,10 @@ def vendors(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed
 
 
-def load_vendor_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One typed current-vendor row per market and stall."""
-    return vendors(spark, base_dir).select(*VENDOR_COLUMNS)
+def load_vendor_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed current-vendor row per market and stall; writes them and the rows that cannot be typed."""
+    typed, quarantine = sheets.load_vendor_sheet(read_table(spark, base_dir, "vendor_sheet"))
+    return write_tables(spark, {"vendors": typed, "quarantine": quarantine}, out_dir)["vendors"].select(*VENDOR_COLUMNS)
 
 
 def load_vendor_sheet_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,8 +36,9 @@ def leave_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed
 
 
-def load_leave_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return leave_typed(spark, base_dir)
+def load_leave_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the typed rows."""
+    return write_tables(spark, {"leave_log": leave_typed(spark, base_dir)}, out_dir)["leave_log"]
 
 
 def bookings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,28 +46,32 @@ def bookings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed
 
 
-def load_booking_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bookings_typed(spark, base_dir)
+def load_booking_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the typed rows."""
+    return write_tables(spark, {"daily_bookings": bookings_typed(spark, base_dir)}, out_dir)["daily_bookings"]
 
 
 def queue_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return sheets.load_queue_sheet(read_table(spark, base_dir, "floating_queue"))
 
 
-def load_queue_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return queue_typed(spark, base_dir)
+def load_queue_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the typed rows."""
+    return write_tables(spark, {"floating_queue": queue_typed(spark, base_dir)}, out_dir)["floating_queue"]
 
 
 def activity_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return sheets.load_activity_sheet(read_table(spark, base_dir, "activity_log"))
 
 
-def load_activity_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity_typed(spark, base_dir)
+def load_activity_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the typed rows."""
+    return write_tables(spark, {"activity_log": activity_typed(spark, base_dir)}, out_dir)["activity_log"]
 
 
-def parse_api_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rq.parse_api_requests(read_table(spark, base_dir, "api_requests"))
+def parse_api_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes and returns the typed rows."""
+    return write_tables(spark, {"commands": rq.parse_api_requests(read_table(spark, base_dir, "api_requests"))}, out_dir)["commands"]
 
 
 def clean_dates(spark: SparkSession, base_dir: str) -> DataFrame:

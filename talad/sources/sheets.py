@@ -178,7 +178,7 @@ def load_queue_sheet(queue: DataFrame) -> DataFrame:
 
 def activity_id_ms(id_col: Column) -> Column:
     """Milliseconds in an ``AC<digits>`` id, else NULL."""
-    return F.when(id_col.rlike(r"^AC[0-9]+$"), F.substring(id_col, 3, 30).try_cast("bigint"))
+    return F.when(id_col.rlike(r"^AC[0-9]+$"), F.substr(id_col, F.lit(3)).try_cast("bigint"))
 
 
 def load_activity_sheet(activity: DataFrame) -> DataFrame:
