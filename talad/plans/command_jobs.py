@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talad.operators import changes
 from talad.operators import leave as leave_ops
 from talad.operators import ledger_commands as lc
-from talad.operators import stall_days
+from talad.operators import registration, stall_days
 from talad.operators import vendors as vendors_ops
 from talad.plans.sheet_jobs import bookings_typed, leave_typed, queue_typed, vendors as _vendor_table
 from talad.sources.outputs import write_tables
@@ -135,3 +135,13 @@ def move_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None
         _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir), bookings_typed(spark, base_dir))
     tables = {"results": results, "floating_queue": queue, "daily_bookings": bookings}
     return write_tables(spark, tables, out_dir)["results"]
+
+
+def register_accounts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register vendors; writes the results and the lease, charge and vendor tables."""
+    requests = _t(spark, base_dir, "api_requests").filter("action = 'registerVendorAccount'")
+    results, leases, charges = registration.register_accounts(
+        requests, _t(spark, base_dir, "vendor_leases"), _t(spark, base_dir, "vendor_charges"))
+    _, vendors = vendors_ops.apply_vendor_saves(_vendors(spark, base_dir), requests)
+    tables = {"results": results, "vendor_leases": leases, "vendor_charges": charges, "vendors": vendors}
+    return write_tables(spark, tables, out_dir)["results"]
