@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from talad.functions.dates import local_day, with_sheet_dates
-from talad.functions.numbers import MONEY, parse_money, parse_money_or_zero
+from talad.functions.dates import local_day, parse_time_of_day, with_sheet_dates
+from talad.functions.numbers import parse_money, parse_money_or_zero
 from talad.functions.payload import jfield
-from talad.functions.text import sheet_trim
-from talad.operators.replay import from_cents, none_if_nan, replay, to_cents
+from talad.functions.text import clean_phone, sheet_trim
 from talad.sources.requests import KNOWN_ACTIONS, commands, parse_api_requests
 from talad.sources.sheets import split_zone_pref
 
@@ -20,12 +18,18 @@ def _ms_id(prefix: str):
     return F.concat(F.lit(prefix), (F.unix_micros(F.col("ts")) / 1000).cast("bigint").cast("string"))
 
 
-def append_bookings(requests: DataFrame, bookings_typed: DataFrame) -> DataFrame:
-    """Day bookings, one live per stall-day; blank price refused, 0 allowed."""
+def append_bookings(requests: DataFrame, bookings_typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Day bookings, one live per stall-day; blank price refused, 0 allowed.
+
+    Returns ``(results, bookings)``. New bookings carry no sheet row number yet.
+    """
     v = F.col("v")
     c = commands(requests, "saveDailyBooking").select(
         "seq", "market_id", "ts", sheet_trim(jfield(v, "$.data.lock_id")).alias("lock_id"),
-        jfield(v, "$.data.date").alias("_date"), parse_money(jfield(v, "$.data.price")).alias("_price"))
+        jfield(v, "$.data.date").alias("_date"), parse_money(jfield(v, "$.data.price")).alias("_price"),
+        *[jfield(v, f"$.data.{name}").alias(name) for name in ("zone", "vendor_name", "product", "method")],
+        clean_phone(jfield(v, "$.data.phone")).alias("phone"), parse_time_of_day(jfield(v, "$.data.time")).alias("time"),
+        *[parse_money(jfield(v, f"$.data.{name}")).alias(name) for name in ("elec", "total")])
     c = with_sheet_dates(c, dates={"date": "_date"})
     live = bookings_typed.filter(~F.col("cancelled") & F.col("date").isNotNull()) \
         .select("market_id", "lock_id", "date").distinct().withColumn("_taken", F.lit(True))
@@ -35,16 +39,23 @@ def append_bookings(requests: DataFrame, bookings_typed: DataFrame) -> DataFrame
     c = c.withColumn("_rk", rk)
     reason = (F.when(F.col("date").isNull(), "bad_date").when(F.col("_price").isNull(), "bad_price")
               .when(F.coalesce(F.col("_taken"), F.lit(False)) | (F.col("_rk") > 1), "occupied"))
-    c = c.withColumn("reason", reason)
-    return c.select("seq", "market_id", "lock_id", "date", F.col("reason").isNull().alias("accepted"), "reason",
-                    F.when(F.col("reason").isNull(), _ms_id("DV")).alias("id"))
+    c = c.withColumn("reason", reason).withColumn("id", F.when(F.col("reason").isNull(), _ms_id("DV")))
+    results = c.select("seq", "market_id", "lock_id", "date", F.col("reason").isNull().alias("accepted"), "reason", "id")
+    made = c.filter("reason is null").select(
+        "id", "market_id", "lock_id", "zone", "vendor_name", "phone", "product", F.col("_price").alias("price"), "elec", "total",
+        F.when(F.col("total") > 0, F.col("total")).otherwise(F.col("_price")).alias("total_eff"), "method", "date",
+        F.lit(True).alias("date_ok"), "time", F.lit(False).alias("cancelled"), F.col("ts").alias("created_at"))
+    return results, bookings_typed.unionByName(made, allowMissingColumns=True)
+
 
+def cancel_bookings(requests: DataFrame, bookings_typed: DataFrame, queue_typed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The n-th cancel of a stall-day flags its n-th latest live booking; the first also cancels sold queue entries.
 
-def cancel_bookings(requests: DataFrame, bookings_typed: DataFrame, queue_typed: DataFrame) -> DataFrame:
-    """The n-th cancel of a stall-day flags its n-th latest live booking; the first also cancels sold queue entries."""
+    Returns ``(results, bookings, queue)``.
+    """
     v = F.col("v")
     c = commands(requests, "cancelDailyBooking").select(
-        "seq", "market_id", sheet_trim(jfield(v, "$.lockId")).alias("lock_id"), jfield(v, "$.date").alias("_date"))
+        "seq", "market_id", "ts", sheet_trim(jfield(v, "$.lockId")).alias("lock_id"), jfield(v, "$.date").alias("_date"))
     c = with_sheet_dates(c, dates={"date": "_date"})
     key = ["market_id", "lock_id", "date"]
     c = c.withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy("seq")))
@@ -56,9 +67,17 @@ def cancel_bookings(requests: DataFrame, bookings_typed: DataFrame, queue_typed:
         .agg(F.count(F.lit(1)).alias("_sold"))
     j = c.join(live, key + ["_n"], "left").join(sold, key, "left")
     acc = F.col("booking_row_no").isNotNull()
-    return j.select("seq", "market_id", "lock_id", "date", acc.alias("accepted"), "booking_row_no",
-                    F.when(acc & (F.col("_n") == 1), F.coalesce(F.col("_sold"), F.lit(0))).otherwise(F.lit(0))
-                    .cast("int").alias("queue_cancelled"))
+    results = j.select("seq", "market_id", "lock_id", "date", acc.alias("accepted"), "booking_row_no",
+                       F.when(acc & (F.col("_n") == 1), F.coalesce(F.col("_sold"), F.lit(0))).otherwise(F.lit(0))
+                       .cast("int").alias("queue_cancelled"))
+    done = j.filter(acc)
+    gone = done.select(F.col("booking_row_no").alias("row_no"), F.lit(True).alias("_gone"))
+    bookings = bookings_typed.join(gone, "row_no", "left").withColumn("cancelled", F.col("cancelled") | F.coalesce("_gone", F.lit(False)))
+    days = done.filter("_n = 1").select("market_id", F.col("lock_id").alias("assigned_lock"), F.col("date").alias("market_date"),
+                                        F.lit("sold").alias("status"), F.col("ts").alias("_ts"))
+    queue = queue_typed.join(days, ["market_id", "assigned_lock", "market_date", "status"], "left").withColumns({
+        "status": F.when(F.col("_ts").isNotNull(), "cancelled").otherwise(F.col("status")), "updated_at": F.coalesce("_ts", "updated_at")})
+    return results, bookings.select(*bookings_typed.columns), queue.select(*queue_typed.columns)
 
 
 def enqueue_requests(requests: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from talad.functions.charges import DEFAULT_OPENING_TYPE, RENT_TYPE, charge_code, is_electric
-from talad.functions.dates import local_day, local_month, with_sheet_dates
+from talad.functions.charges import RENT_TYPE, charge_code
+from talad.functions.dates import local_month, with_sheet_dates
 from talad.functions.numbers import MONEY, SUM, parse_money
 from talad.functions.payload import jfield
 from talad.functions.text import sheet_trim
-from talad.operators.ordinals import global_ordinal
+from talad.operators.ordinals import next_ids
 from talad.operators.replay import from_cents, none_if_nan, replay, to_cents
 from talad.sources.requests import commands
 
@@ -109,8 +109,11 @@ def reverse_payments(requests: DataFrame, payments: DataFrame, allocations: Data
     return res, voided, payments_after, allocations_after, charges_after
 
 
-def close_leases(requests: DataFrame, leases: DataFrame, charges: DataFrame) -> DataFrame:
-    """Close an open lease only at zero balance; a later close of the stall finds no open lease."""
+def close_leases(requests: DataFrame, leases: DataFrame, charges: DataFrame, vendors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Close an open lease only at zero balance; a later close of the stall finds no open lease.
+
+    Returns ``(results, leases, vendors)``: the vendor of a closed stall is terminated.
+    """
     c = commands(requests, "closeVendorLease")
     c = c.select("seq", "market_id", "ts", sheet_trim(jfield(F.col("v"), "$.data.lock_id")).alias("lock_id"))
     st = open_lease_balances(leases, charges)
@@ -121,44 +124,20 @@ def close_leases(requests: DataFrame, leases: DataFrame, charges: DataFrame) ->
     debt = F.col("balance") != 0
     reason = F.when(no_lease, "no_lease").when(debt, "has_debt").when(F.col("_rk") > 1, "no_lease")
     j = j.withColumn("reason", reason)
-    return j.select(
+    results = j.select(
         "seq", "market_id", "lock_id",
         F.when(F.col("reason") == "no_lease", F.lit(None).cast("bigint")).otherwise(F.col("lease_id")).alias("lease_id"),
         F.col("reason").isNull().alias("accepted"), "reason",
         F.when(F.col("reason").isNull(), F.col("ts")).alias("ended_at"))
-
-
-def _post_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-    """Apply posting rows of one lease in (seq, position) order; rows match within their month."""
-    rows = [dict(r) for r in s.to_dict("records")]
-    for r in rows:
-        r["new"] = False
-    c = c.sort_values(["seq", "pos"], kind="stable")
-    for r in c.itertuples(index=False):
-        amt = int(r.amount)
-        target = None
-        if r.code in ("rent", "electric"):
-            same = [x for x in rows if x["code"] == r.code and x["billing_month"] == r.billing_month]
-            if same:
-                target = min(same, key=lambda x: (x["new"], x["id"] if not x["new"] else x["order"]))
-        if target is not None:
-            target["amount"] = max(amt, int(target["paid_amount"]))
-            target["charge_type"] = r.charge_type
-            target["description"] = r.description
-            target["changed"] = True
-        elif amt > 0 and not any(x["billing_month"] == r.billing_month and x["charge_type"] == r.charge_type
-                                 and x["description"] == r.description for x in rows):
-            rows.append({"id": None, "lease_id": r.lease_id, "lock_id": r.lock_id, "billing_month": r.billing_month,
-                         "charge_type": r.charge_type, "code": r.code, "description": r.description, "amount": amt,
-                         "paid_amount": 0, "new": True, "order": (int(r.seq), int(r.pos)), "changed": True})
-    out = [x for x in rows if x.get("changed")]
-    return pd.DataFrame([{
-        "id": none_if_nan(x["id"]), "lease_id": x["lease_id"], "lock_id": x["lock_id"],
-        "billing_month": x["billing_month"], "charge_type": x["charge_type"], "description": x["description"],
-        "amount": int(x["amount"]), "paid_amount": int(x["paid_amount"]), "new_seq": x["order"][0] if x["new"] else None,
-        "new_pos": x["order"][1] if x["new"] else None} for x in out],
-        columns=["id", "lease_id", "lock_id", "billing_month", "charge_type", "description", "amount", "paid_amount",
-                 "new_seq", "new_pos"])
+    closed = j.filter("reason is null")
+    ends = closed.select(F.col("lease_id").alias("id"), F.col("ts").alias("_end"))
+    leases = leases.join(ends, "id", "left").withColumns({
+        "ended_at": F.coalesce("ended_at", "_end"), "updated_at": F.coalesce("_end", "updated_at")}).select(*leases.columns)
+    stalls = closed.select("market_id", "lock_id", F.col("ts").alias("_end"))
+    vendors = vendors.join(stalls, ["market_id", "lock_id"], "left").withColumns({
+        "status": F.when(F.col("_end").isNotNull(), "terminated").otherwise(F.col("status")),
+        "updated_at": F.coalesce("_end", "updated_at")}).select(*vendors.columns)
+    return results, leases, vendors
 
 
 def posting_rows(requests: DataFrame) -> DataFrame:
@@ -182,49 +161,43 @@ def apply_postings(rows: DataFrame, leases: DataFrame, charges: DataFrame) -> Da
 
     Returns the whole resulting charge table. Rows need an open lease and an
     amount >= 0. Rent and electricity restate the existing row of their lease,
-    month and code (never below paid); other rows insert once per
-    (lease, month, type, description). New ids continue after the maximum id.
+    month and code (never below paid), so the last posting decides; without such
+    a row the first positive posting makes one. Other rows insert once per
+    (lease, month, type, description), from the first positive posting. New ids
+    continue after the maximum id, in the order of the postings that made them.
     """
-    w = Window.partitionBy("market_id", "lock_id").orderBy(F.col("id").desc())
-    open_l = leases.filter(F.col("ended_at").isNull()).withColumn("_rn", F.row_number().over(w)) \
-        .filter("_rn = 1").select("market_id", "lock_id", F.col("id").alias("lease_id"))
-    r = rows.filter(F.col("amount").isNotNull() & (F.col("amount") >= 0)).join(open_l, ["market_id", "lock_id"]) \
-        .select("seq", "pos", "lease_id", "lock_id", "billing_month", "charge_type", "code", "description",
-                to_cents(F.col("amount")).alias("amount"))
-    st = charges.select("id", "lease_id", "lock_id", "billing_month", "charge_type",
-                        charge_code(F.col("charge_type")).alias("code"), "description",
-                        to_cents(F.col("amount")).alias("amount"), to_cents(F.col("paid_amount")).alias("paid_amount"))
-    schema = ("id long, lease_id long, lock_id string, billing_month date, charge_type string, description string, "
-              "amount long, paid_amount long, new_seq long, new_pos long")
-    # Touched leases only; only the months the postings name are sent along.
-    st = st.join(r.select("lease_id", "billing_month").distinct(), ["lease_id", "billing_month"], "left_semi")
-    changed = replay(r, st, ["lease_id"], _post_step, schema)
-    updated = changed.filter(F.col("id").isNotNull())
-    inserted = changed.filter(F.col("id").isNull())
-    max_id = charges.agg(F.max("id").alias("_max"))
-    # max_id is a single row, so this join cannot grow the data.
-    inserted = global_ordinal(inserted, [F.col("new_seq"), F.col("new_pos")], "_ord") \
-        .join(F.broadcast(max_id), F.lit(True))
-    lease_market = leases.select(F.col("id").alias("lease_id"), "market_id")
-    new_rows = inserted.join(lease_market, "lease_id").select(
-        (F.coalesce(F.col("_max"), F.lit(0)) + F.col("_ord")).alias("id"), "market_id", "lease_id", "lock_id",
-        "billing_month", "charge_type", charge_code(F.col("charge_type")).alias("charge_code"), "description",
-        from_cents(F.col("amount")).alias("amount"), from_cents(F.col("paid_amount")).alias("paid_amount"),
-        F.lit(None).cast("timestamp").alias("created_at"))
-    upd = updated.select(F.col("id").alias("_uid"), F.col("charge_type").alias("_t"), F.col("description").alias("_d"),
-                         from_cents(F.col("amount")).alias("_a"))
-    kept = charges.join(upd, charges["id"] == upd["_uid"], "left").select(
-        *[F.coalesce(F.col("_t"), F.col("charge_type")).alias("charge_type") if x == "charge_type"
-          else F.when(F.col("_uid").isNotNull(), charge_code(F.col("_t"))).otherwise(F.col("charge_code")).alias("charge_code")
-          if x == "charge_code"
-          else F.coalesce(F.col("_d"), F.col("description")).alias("description") if x == "description"
-          else F.coalesce(F.col("_a"), F.col("amount")).alias("amount") if x == "amount"
-          else charges[x] for x in charges.columns])
-    return kept.unionByName(new_rows.select(*charges.columns))
+    open_l = leases.filter(F.col("ended_at").isNull()).groupBy("market_id", "lock_id").agg(F.max("id").alias("lease_id"))
+    place = F.struct("seq", "pos")
+    r = rows.filter("amount >= 0").join(open_l, ["market_id", "lock_id"]).withColumn("_place", place)
+    values = F.struct("charge_type", "description", "amount", "lock_id")
+    first = F.min(F.when(F.col("amount") > 0, F.col("_place"))).alias("_first")
+    restates = F.col("code").isin("rent", "electric")
+
+    month_code = ["lease_id", "billing_month", "code"]
+    last = r.filter(restates).groupBy(*month_code).agg(F.max_by(values, "_place").alias("_new"), first)
+    existing = charges.withColumn("code", charge_code(F.col("charge_type"))).filter(restates) \
+        .groupBy(*month_code).agg(F.min("id").alias("_id"))
+    last = last.join(existing, month_code, "left")
+
+    once = ["lease_id", "billing_month", "charge_type", "description"]
+    positive = r.filter(~restates & (F.col("amount") > 0)).groupBy(*once).agg(F.min_by(values, "_place").alias("_new"), first)
+    made = last.filter("_id is null and _first is not null").select("lease_id", "billing_month", "_new", "_first") \
+        .unionByName(positive.join(charges, once, "left_anti").select("lease_id", "billing_month", "_new", "_first"))
+    markets = leases.select(F.col("id").alias("lease_id"), "market_id")
+    made = next_ids(made.select("lease_id", "billing_month", "_new.*", "_first.*"), ["seq", "pos"], charges).join(markets, "lease_id")
+    made = made.select(
+        F.col("new_id").alias("id"), "market_id", "lease_id", "lock_id", "billing_month", "charge_type",
+        charge_code(F.col("charge_type")).alias("charge_code"), "description", F.col("amount").cast(MONEY).alias("amount"),
+        F.lit(0).cast(MONEY).alias("paid_amount"), F.lit(None).cast("timestamp").alias("created_at"))
+
+    restated = last.filter("_id is not null").select(F.col("_id").alias("id"), "_new", F.col("code").alias("_code"))
+    kept = charges.join(restated, "id", "left")
+    changed = {"charge_type": F.col("_new.charge_type"), "charge_code": F.col("_code"), "description": F.col("_new.description"),
+               "amount": F.greatest(F.col("_new.amount"), F.col("paid_amount")).cast(MONEY)}
+    kept = kept.withColumns({name: F.when(F.col("_code").isNotNull(), value).otherwise(F.col(name)) for name, value in changed.items()})
+    return kept.select(*charges.columns).unionByName(made.select(*charges.columns))
 
 
 def post_monthly_charges(requests: DataFrame, leases: DataFrame, charges: DataFrame) -> DataFrame:
     """Apply logged charge postings idempotently; the whole resulting charge table."""
-    out = apply_postings(posting_rows(requests), leases, charges)
-    return out.select("id", "lease_id", "lock_id", "billing_month", "charge_type", "charge_code", "description",
-                      "amount", "paid_amount")
+    return apply_postings(posting_rows(requests), leases, charges)

@@ -63,3 +63,10 @@ def ordinal_within(df: DataFrame, keys: list[str], order: list[Column], name: st
     out = numbered.join(firsts, cond)
     out = out.withColumn(name, F.col("_g") - F.col("_g0") + 1)
     return out.drop("_g", "_g0", *[f"_k{i}" for i in range(len(keys))])
+
+
+def next_ids(rows: DataFrame, order: list[str], table: DataFrame) -> DataFrame:
+    """Add ``new_id``: numbers after the table's highest id, in the given order."""
+    highest = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_highest"))
+    numbered = global_ordinal(rows, [F.col(c) for c in order], "_n").join(F.broadcast(highest))
+    return numbered.withColumn("new_id", F.col("_highest") + F.col("_n")).drop("_highest", "_n")

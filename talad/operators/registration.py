@@ -9,20 +9,13 @@ from talad.functions.dates import local_day, with_sheet_dates
 from talad.functions.numbers import MONEY, SUM, parse_money
 from talad.functions.payload import jfield
 from talad.functions.text import sheet_trim
-from talad.operators.ordinals import global_ordinal
+from talad.operators.ordinals import next_ids
 from talad.sources.requests import commands
 
 STALL = ["market_id", "lock_id"]
 DETAILS = ["zone", "vendor_name", "product"]
 
 
-def _next_ids(rows: DataFrame, order: list[str], table: DataFrame) -> DataFrame:
-    """Add ``new_id``: numbers after the table's highest id, in the given order."""
-    highest = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_highest"))
-    numbered = global_ordinal(rows, [F.col(c) for c in order], "_n").join(F.broadcast(highest))
-    return numbered.withColumn("new_id", F.col("_highest") + F.col("_n")).drop("_highest", "_n")
-
-
 def _latest(name: str) -> Column:
     """The value of the last command that gives one."""
     return F.max(F.when(F.col(name).isNotNull(), F.struct("seq", name)))[name].alias(f"_{name}")
@@ -48,7 +41,7 @@ def register_accounts(requests: DataFrame, leases: DataFrame, charges: DataFrame
     first = Window.partitionBy(*STALL).orderBy("seq")
     c = c.join(open_now, STALL, "left").withColumn("_n", F.row_number().over(first))
     opening = c.filter("lock_id is not null and open_id is null and _n = 1")
-    opened = _next_ids(opening.select("seq", *STALL, "started_on", "ts"), ["seq"], leases)
+    opened = next_ids(opening.select("seq", *STALL, "started_on", "ts"), ["seq"], leases)
     c = c.join(opened.select(*STALL, "new_id", F.col("seq").alias("_opened_by")), STALL, "left")
     c = c.withColumn("lease_id", F.coalesce("open_id", "new_id"))
 
@@ -60,7 +53,7 @@ def register_accounts(requests: DataFrame, leases: DataFrame, charges: DataFrame
         "amount": parse_money(F.col("line.amount")).cast(MONEY)}).filter("amount > 0")
     key = ["lease_id", "billing_month", "charge_type", "description"]
     posted = posted.withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy("seq", "pos"))).filter("_n = 1")
-    posted = _next_ids(posted.join(charges, key, "left_anti").drop("_n", "line"), ["seq", "pos"], charges)
+    posted = next_ids(posted.join(charges, key, "left_anti").drop("_n", "line"), ["seq", "pos"], charges)
 
     sums = posted.groupBy("seq").agg(F.count("*").cast("int").alias("_count"), F.sum("amount").alias("_sum"))
     before = charges.groupBy("lease_id").agg(F.sum(F.col("amount") - F.col("paid_amount")).alias("_before"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from talad.functions.payload import jfield
 from talad.functions.text import sheet_trim
+from talad.operators.ordinals import next_ids
 from talad.operators.replay import from_cents, none_if_nan, replay, to_cents
 from talad.sources.requests import commands
 from talad.sources.sheets import live_vendors
@@ -133,11 +134,14 @@ def delete_vendors(vendors: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     return res, vendors.join(gone, ["market_id", "lock_id"], "left_anti")
 
 
-_MOVE_SCHEMA = "seq long, market_id long, from_lock string, to_lock string, accepted boolean, reason string"
+_MOVE_SCHEMA = ("seq long, market_id long, from_lock string, to_lock string, accepted boolean, reason string, "
+                "vendor_lock string, status string")
 
 
 def _move_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-    table = {r["lock_id"]: dict(r) for r in s.to_dict("records")}
+    """One row per move, and one without ``seq`` per changed stall: whose vendor it has now, and the status."""
+    table = {r["lock_id"]: {**r, "vendor_lock": r["lock_id"]} for r in s.to_dict("records")}
+    changed = set()
     out = []
     for r in c.itertuples(index=False):
         src, dst = r.from_lock, r.to_lock
@@ -154,17 +158,21 @@ def _move_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
         else:
             reason = None
             moved = dict(a)
-            moved["lock_id"] = dst
             moved["status"] = "active"
             table[dst] = moved
             a["status"] = "terminated"
-        out.append((r.seq, r.market_id, src, dst, reason is None, reason))
+            changed |= {src, dst}
+        out.append((r.seq, r.market_id, src, dst, reason is None, reason, None, None))
+    market = c["market_id"].iloc[0]
+    out += [(None, market, None, lock, None, None, table[lock]["vendor_lock"], table[lock]["status"]) for lock in changed]
     return pd.DataFrame(out, columns=[f.split(" ")[0] for f in _MOVE_SCHEMA.split(", ")])
 
 
-def move_vendors(vendors: DataFrame, requests: DataFrame) -> DataFrame:
+def move_vendors(vendors: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Copy a vendor to an empty or terminated stall and terminate the source; debtors are refused.
 
+    Returns ``(results, vendors)``.
+
     Moves can chain, so one market's moves are replayed together; the state
     sent along holds only the stalls that the moves name.
     """
@@ -175,7 +183,12 @@ def move_vendors(vendors: DataFrame, requests: DataFrame) -> DataFrame:
         c.select("market_id", F.col("to_lock").alias("lock_id"))).distinct()
     st = vendors.join(named, ["market_id", "lock_id"], "left_semi").select(
         "market_id", "lock_id", "status", "unpaid_penalty", "unpaid_other")
-    return replay(c, st, ["market_id"], _move_step, _MOVE_SCHEMA)
+    moves = replay(c, st, ["market_id"], _move_step, _MOVE_SCHEMA)
+    results = moves.filter("seq is not null").drop("vendor_lock", "status")
+    now = moves.filter("seq is null").select("market_id", "vendor_lock", F.col("to_lock").alias("lock_id"), "status")
+    moved = vendors.withColumnRenamed("lock_id", "vendor_lock").drop("status").join(now, ["market_id", "vendor_lock"])
+    kept = vendors.join(now, ["market_id", "lock_id"], "left_anti")
+    return results, kept.unionByName(moved.select(*vendors.columns))
 
 
 def backfill_leases(vendors: DataFrame, leases: DataFrame, as_of: str = "2027-01-01") -> DataFrame:
@@ -186,6 +199,19 @@ def backfill_leases(vendors: DataFrame, leases: DataFrame, as_of: str = "2027-01
         F.lit(as_of).cast("date").alias("started_on"))
 
 
+def with_new_leases(leases: DataFrame, new: DataFrame) -> DataFrame:
+    """The lease table with new leases, numbered after its highest id by market and stall."""
+    new = next_ids(new, ["market_id", "lock_id"], leases).withColumnRenamed("new_id", "id")
+    return leases.unionByName(new, allowMissingColumns=True)
+
+
+def with_status(vendors: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """The vendor table with the statuses of :func:`refresh_vendor_status`."""
+    new = refreshed.select("market_id", "lock_id", "new_status")
+    return vendors.join(new, ["market_id", "lock_id"], "left").withColumn(
+        "status", F.coalesce("new_status", "status")).select(*vendors.columns)
+
+
 def refresh_vendor_status(vendors: DataFrame, leases: DataFrame, charges: DataFrame) -> DataFrame:
     """unpaid when the stall's open lease has an open charge, else active; terminated vendors left out."""
     open_l = leases.filter(F.col("ended_at").isNull()).select(F.col("id").alias("lease_id"), "market_id", "lock_id")

@@ -10,7 +10,7 @@ from talad.operators import ledger_commands as lc
 from talad.operators import registration, stall_days
 from talad.operators import vendors as vendors_ops
 from talad.plans.sheet_jobs import bookings_typed, leave_typed, queue_typed, vendors as _vendor_table
-from talad.sources.outputs import write_tables
+from talad.sources.outputs import new_folder, write_tables
 from talad.sources.tables import read_table
 
 
@@ -31,14 +31,23 @@ def reverse_payments(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return write_tables(spark, dict(zip(names, tables)), out_dir)["reversals"]
 
 
-def close_leases(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lc.close_leases(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "vendor_leases"),
-                           _t(spark, base_dir, "vendor_charges"))
+def close_leases(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close leases without debt; writes the results, the leases and the vendors, terminated where a lease ended."""
+    tables = lc.close_leases(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "vendor_leases"),
+                             _t(spark, base_dir, "vendor_charges"), _vendors(spark, base_dir))
+    return write_tables(spark, dict(zip(("closures", "vendor_leases", "vendors"), tables)), out_dir)["closures"]
 
 
-def post_monthly_charges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lc.post_monthly_charges(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "vendor_leases"),
-                                   _t(spark, base_dir, "vendor_charges"))
+def post_monthly_charges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post logged charges; writes and returns the charge table, and writes the vendors with their new status."""
+    folder = out_dir or new_folder(spark)
+    leases, vendors = _t(spark, base_dir, "vendor_leases"), _vendors(spark, base_dir)
+    posted = lc.post_monthly_charges(_t(spark, base_dir, "api_requests"), leases, _t(spark, base_dir, "vendor_charges"))
+    charges = write_tables(spark, {"vendor_charges": posted}, folder)["vendor_charges"]
+    status = vendors_ops.refresh_vendor_status(vendors, leases, charges)
+    write_tables(spark, {"vendors": vendors_ops.with_status(vendors, status)}, folder)
+    return charges.select("id", "lease_id", "lock_id", "billing_month", "charge_type", "charge_code", "description",
+                          "amount", "paid_amount")
 
 
 def _vendors(spark, base_dir):
@@ -63,12 +72,17 @@ def delete_vendors(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return write_tables(spark, {"deletions": res, "vendors": left}, out_dir)["deletions"]
 
 
-def move_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vendors_ops.move_vendors(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+def move_vendors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move vendors to other stalls; writes the results and the vendor table."""
+    results, vendors = vendors_ops.move_vendors(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    return write_tables(spark, {"moves": results, "vendors": vendors}, out_dir)["moves"]
 
 
-def backfill_leases(spark: SparkSession, base_dir: str, as_of: str = "2027-01-01") -> DataFrame:
-    return vendors_ops.backfill_leases(_vendors(spark, base_dir), _t(spark, base_dir, "vendor_leases"), as_of)
+def backfill_leases(spark: SparkSession, base_dir: str, as_of: str = "2027-01-01", out_dir: str | None = None) -> DataFrame:
+    """Open missing leases; writes the new ones and the lease table with them."""
+    leases = _t(spark, base_dir, "vendor_leases")
+    new = vendors_ops.backfill_leases(_vendors(spark, base_dir), leases, as_of)
+    return write_tables(spark, {"new_leases": new, "vendor_leases": vendors_ops.with_new_leases(leases, new)}, out_dir)["new_leases"]
 
 
 def refresh_vendor_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,13 +96,17 @@ def apply_leave_commands(spark: SparkSession, base_dir: str, out_dir: str | None
     return write_tables(spark, {"leave_log": rows, "activity_log": traces}, out_dir)["leave_log"]
 
 
-def append_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.append_bookings(_t(spark, base_dir, "api_requests"), bookings_typed(spark, base_dir))
+def append_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add day bookings; writes the results and the bookings table."""
+    results, bookings = changes.append_bookings(_t(spark, base_dir, "api_requests"), bookings_typed(spark, base_dir))
+    return write_tables(spark, {"results": results, "daily_bookings": bookings}, out_dir)["results"]
 
 
-def cancel_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.cancel_bookings(_t(spark, base_dir, "api_requests"), bookings_typed(spark, base_dir),
-                                   queue_typed(spark, base_dir))
+def cancel_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cancel day bookings; writes the results and the bookings and queue tables."""
+    tables = changes.cancel_bookings(_t(spark, base_dir, "api_requests"), bookings_typed(spark, base_dir),
+                                     queue_typed(spark, base_dir))
+    return write_tables(spark, dict(zip(("results", "daily_bookings", "floating_queue"), tables)), out_dir)["results"]
 
 
 def enqueue_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,6 +147,14 @@ def sell_queue_entries(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_tables(spark, tables, out_dir)["results"]
 
 
+def edit_queue_entries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Edit queue entries; writes the results and the queue and bookings tables."""
+    results, queue, bookings = stall_days.edit_queue_entries(
+        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir), bookings_typed(spark, base_dir))
+    tables = {"results": results, "floating_queue": queue, "daily_bookings": bookings}
+    return write_tables(spark, tables, out_dir)["results"]
+
+
 def move_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move day bookings; writes the results and the queue and bookings tables."""
     results, queue, bookings = stall_days.move_bookings(

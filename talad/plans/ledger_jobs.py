@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talad.operators import ledger, reports
+from talad.operators import audits, ledger, reports
+from talad.sources.outputs import write_tables
 from talad.sources.tables import read_table
 
 
@@ -45,10 +46,12 @@ def arrears_aging(spark: SparkSession, base_dir: str, as_of_month: str = "2027-0
     return ledger.arrears_aging(read_table(spark, base_dir, "vendor_charges"), as_of_month)
 
 
-def repair_duplicate_charges(spark: SparkSession, base_dir: str) -> DataFrame:
-    report, _, _, _ = ledger.repair_duplicate_charges(read_table(spark, base_dir, "vendor_charges"),
-                                                      read_table(spark, base_dir, "payment_allocations"))
-    return report
+def repair_duplicate_charges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge duplicate charges; writes the report, the charges and allocations left, and an archive of removed charges."""
+    tables = ledger.repair_duplicate_charges(read_table(spark, base_dir, "vendor_charges"),
+                                             read_table(spark, base_dir, "payment_allocations"))
+    names = ("report", "vendor_charges", "payment_allocations", "archive")
+    return write_tables(spark, dict(zip(names, tables)), out_dir)["report"]
 
 
 def arrears_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,3 +81,13 @@ def vendor_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
 def list_payments(spark: SparkSession, base_dir: str, date=None, month="2026-07", start=None, end=None,
                   lock_id=None) -> DataFrame:
     return reports.list_payments(read_table(spark, base_dir, "payments"), date, month, start, end, lock_id)
+
+
+def reconcile_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.reconcile_receipts(read_table(spark, base_dir, "api_requests"), read_table(spark, base_dir, "payments"),
+                                     read_table(spark, base_dir, "voided_payments"))
+
+
+def receivables_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.receivables_history(read_table(spark, base_dir, "markets"), read_table(spark, base_dir, "vendor_charges"),
+                                      read_table(spark, base_dir, "payment_allocations"), read_table(spark, base_dir, "voided_payments"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talad.operators import cleaning
 from talad.sources import requests as rq
 from talad.sources import sheets
-from talad.sources.outputs import write_tables
+from talad.sources.outputs import new_folder, write_tables
 from talad.sources.tables import read_table
 
 VENDOR_COLUMNS = ["market_id", "lock_id", "zone", "name", "phone", "product", "type", "daily_rate",
@@ -107,8 +107,15 @@ def strip_markup(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.strip_markup(read_table(spark, base_dir, "vendor_sheet"))
 
 
-def dedupe_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.dedupe_import(leave_typed(spark, base_dir), read_table(spark, base_dir, "daily_bookings"))
+def dedupe_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One leave row and one live booking per stall-day; writes the rows kept and both tables as they are now."""
+    leave, bookings = leave_typed(spark, base_dir), read_table(spark, base_dir, "daily_bookings")
+    folder = out_dir or new_folder(spark)
+    kept = write_tables(spark, {"kept": cleaning.dedupe_import(leave, bookings)}, folder)["kept"]
+    flags = kept.filter("kind = 'booking'").select("row_no", "cancelled", "flagged")
+    tables = {"leave_log": cleaning.dedupe_leave(leave), "daily_bookings": bookings.drop("cancelled").join(flags, "row_no")}
+    write_tables(spark, tables, folder)
+    return kept
 
 
 def profile_import(spark: SparkSession, base_dir: str) -> DataFrame:

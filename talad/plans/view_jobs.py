@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from talad.operators import billing, board, views
+from talad.operators import audits, billing, board, views
 from talad.plans.sheet_jobs import activity_typed, bookings_typed, leave_typed, queue_typed, vendors
+from talad.sources.outputs import new_folder, write_tables
 from talad.sources.tables import read_table
 
 
@@ -38,8 +41,11 @@ def cancellations_feed(spark: SparkSession, base_dir: str) -> DataFrame:
                                     bookings_typed(spark, base_dir), read_table(spark, base_dir, "floating_queue"))
 
 
-def purge_activity(spark: SparkSession, base_dir: str, as_of: str = "2027-01-01T00:00:00Z", days: int = 30) -> DataFrame:
-    kept, _ = views.purge_activity(read_table(spark, base_dir, "activity_log"), as_of, days)
+def purge_activity(spark: SparkSession, base_dir: str, as_of: str = "2027-01-01T00:00:00Z", days: int = 30,
+                   out_dir: str | None = None) -> DataFrame:
+    """Drop old activity; writes the rows kept and the number dropped per market."""
+    kept, dropped = views.purge_activity(read_table(spark, base_dir, "activity_log"), as_of, days)
+    kept = write_tables(spark, {"activity_log": kept, "dropped": dropped}, out_dir)["activity_log"]
     return kept.select("row_no", "id", "market_id", "user", "type", "message", "detail", "date", "time")
 
 
@@ -70,14 +76,25 @@ def available_stalls(spark: SparkSession, base_dir: str, date: str = "2026-12-29
     return board.available_stalls(stall_board(spark, base_dir, date), zones)
 
 
-def publish_public_status(spark: SparkSession, base_dir: str, date: str = "2026-12-29") -> DataFrame:
+def publish_public_status(spark: SparkSession, base_dir: str, date: str = "2026-12-29", out_dir: str | None = None) -> DataFrame:
+    """Write each market's public status, as columns and as one JSON document."""
     markets = read_table(spark, base_dir, "markets")
     settings = billing.resolve_settings(markets, read_table(spark, base_dir, "api_requests"))
-    return board.public_status(markets, vendors(spark, base_dir), leave_typed(spark, base_dir),
-                               queue_typed(spark, base_dir), bookings_typed(spark, base_dir), settings, date)
+    folder = out_dir or new_folder(spark)
+    status = board.public_status(markets, vendors(spark, base_dir), leave_typed(spark, base_dir),
+                                 queue_typed(spark, base_dir), bookings_typed(spark, base_dir), settings, date)
+    status = write_tables(spark, {"status": status}, folder)["status"]
+    now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+    write_tables(spark, {"documents": board.public_documents(status, now)}, folder)
+    return status
 
 
 def market_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return board.market_day_occupancy(read_table(spark, base_dir, "markets"), read_table(spark, base_dir, "stalls"),
                                       read_table(spark, base_dir, "vendor_leases"), leave_typed(spark, base_dir),
                                       bookings_typed(spark, base_dir))
+
+
+def double_let_stalls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.double_let_stalls(bookings_typed(spark, base_dir), read_table(spark, base_dir, "vendor_leases"),
+                                    leave_typed(spark, base_dir))

@@ -20,12 +20,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession) -> str:
+    """The name of a shared folder that does not exist yet."""
+    return f"{shared_folder(spark)}/tables-{uuid.uuid4()}"
+
+
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | None = None) -> dict[str, DataFrame]:
     """Write each table as ``<folder>/<name>.parquet`` and return what was written.
 
     The folder is ``out_dir``, which must not hold these tables yet, or a new shared one.
     """
-    folder = out_dir or f"{shared_folder(spark)}/tables-{uuid.uuid4()}"
+    folder = out_dir or new_folder(spark)
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
     return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in tables}

@@ -90,8 +90,23 @@ def test_close_only_without_debt(spark):
     charges = _charges(spark, [(1, 1, dt.date(2026, 7, 1), "ค่าเช่าประจำเดือน", "rent", 500, 500)])
     reqs = _requests(spark, [(1, "closeVendorLease", {"data": {"lock_id": "A1"}}),
                              (2, "closeVendorLease", {"data": {"lock_id": "A1"}})])
-    out = {r.seq: r for r in ledger_commands.close_leases(reqs, leases, charges).collect()}
+    vendors = spark.createDataFrame([(1, "A1", "active", T0), (1, "A2", "active", T0)], "market_id long, lock_id string, status string, updated_at timestamp")
+    results, leases, vendors = ledger_commands.close_leases(reqs, leases, charges, vendors)
+    out = {r.seq: r for r in results.collect()}
     assert out[1].accepted and out[1].ended_at is not None and out[2].reason == "no_lease"
+    assert [r.ended_at for r in leases.collect()] == [out[1].ended_at]
+    assert {r.lock_id: r.status for r in vendors.collect()} == {"A1": "terminated", "A2": "active"}
+
+
+def test_postings_restate_or_insert(spark):
+    month = dt.date(2026, 7, 1)
+    charges = _charges(spark, [(7, 1, month, "ค่าเช่าประจำเดือน", "rent", 500, 300)])
+    lines = [(1, "ค่าเช่าประจำเดือน", 900), (1, "ค่าไฟฟ้า", 0), (2, "ค่าปรับ", 50), (3, "ค่าเช่าประจำเดือน", 100), (3, "ค่าไฟฟ้า", 40), (4, "ค่าปรับ", 70), (4, "ค่าไฟฟ้า", 30)]
+    reqs = _requests(spark, [(seq, "ensureVendorCharges", {"data": {"rows": [
+        {"lock_id": "A1", "billing_month": "2026-07", "type": t, "amount": a} for s, t, a in lines if s == seq]}}) for seq in (1, 2, 3, 4)])
+    after = ledger_commands.post_monthly_charges(reqs, _lease(spark), charges)
+    assert [(r.id, r.charge_code, int(r.amount), int(r.paid_amount)) for r in after.orderBy("id").collect()] == [
+        (7, "rent", 300, 300), (8, "other", 50, 0), (9, "electric", 30, 0)]
 
 
 def test_repair_merges_into_lowest_id(spark):
