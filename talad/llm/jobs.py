@@ -43,8 +43,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Learn quality from the labelled documents that are not held out."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return quality.train_on_sample(labelled.where(fold(F.col("doc_id"), QUALITY_FOLDS) != QUALITY_HELD_OUT))
+    learnt = labels.where(fold(F.col("doc_id"), QUALITY_FOLDS) != QUALITY_HELD_OUT)
+    return quality.train_on_sample(docs, learnt.select("doc_id", F.col("quality").alias("label")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

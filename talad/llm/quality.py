@@ -120,16 +120,21 @@ def train(texts: list[bytes], labels: list[int], rounds: int = 2) -> QualityMode
     return model
 
 
-def train_on_sample(labelled: DataFrame, sample_rows: int = 2000, longest: int = 50_000) -> QualityModel:
-    """Learn from a bounded sample of `labelled` (doc_id, text, label).
+def train_on_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, longest: int = 50_000) -> QualityModel:
+    """Learn from a bounded sample of `docs` (doc_id, text) with `labels` (doc_id, label).
 
     The `sample_rows` documents with the lowest hashes of their ids, among those of at most `longest` bytes. Rows
-    without a label are left out.
+    without a label are left out. The sample is chosen by hashes, so only the texts in it leave their tasks.
     """
-    usable = labelled.where("label in (0, 1)").withColumn("text", F.coalesce("text", F.lit("")))
-    rows = usable.where(F.octet_length("text") <= longest).orderBy(F.xxhash64("doc_id"), "text").limit(sample_rows)
-    found = rows.select("text", "label").collect()
-    return train([r["text"].encode() for r in found], [r["label"] for r in found])
+    text = F.coalesce("text", F.lit(""))
+    short = docs.where(F.octet_length(text) <= longest).select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    known = labels.where("label in (0, 1)").select("doc_id", "label")
+    place = ["id_hash", "text_hash", "label"]
+    chosen = short.select("doc_id", "text_hash").join(known, "doc_id").withColumn("id_hash", F.xxhash64("doc_id"))
+    chosen = chosen.orderBy(*place).limit(sample_rows).distinct()
+    found = short.join(F.broadcast(chosen), ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash", "label"])
+    rows = sorted(found.select(*place, "text").collect(), key=lambda r: (r["id_hash"], r["text_hash"], r["label"]))
+    return train([r["text"].encode() for r in rows], [r["label"] for r in rows])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
