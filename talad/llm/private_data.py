@@ -1,8 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by the words around them.
 
 Matches of the fixed formats are the seeds. The words next to seeds become patterns; a pattern is trusted by
-the share of its identifiers that are known, and an identifier by the trust of its patterns. Both are scored in
-turn, and trusted identifiers that no format covers are reported too. Only column functions are used.
+the share of known identifiers in what occurs beside it, and an identifier by the share of its occurrences that
+trusted patterns surround. Both are scored in turn, and trusted identifiers that no format covers are reported too. Only column functions are used.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ KINDS = tuple(FORMATS)
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 #: A word with a digit or an at sign, which may be an identifier.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Part of a phone number that is as long as this is a number by itself; shorter parts also stand for years and amounts.
+LOCAL_DIGITS = 7
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -108,32 +110,37 @@ def identifier_contexts(found: DataFrame) -> DataFrame:
         F.xxhash64("s.text").alias("instance"),
         F.array(F.concat(F.lit("<"), _word(before)), F.concat(F.lit(">"), _word(after))).alias("patterns"),
         F.get(known, F.lit(0))["kind"].alias("kind"),
+        (F.contains("s.text", F.lit("@")) | (F.length(F.regexp_replace("s.text", "[^0-9]", "")) >= LOCAL_DIGITS)).alias("telling"),
     )
 
 
 def discover(contexts: DataFrame, rounds: int = 3, trust: float = 0.8, support: int = 5) -> DataFrame:
     """Identifiers without a known format that trusted patterns surround: key, kind, start, end.
 
-    A pattern's trust in a kind is the share of different identifiers beside it that are known to be of that kind,
-    and it needs `support` of them. An identifier is of a kind once the chance that all its patterns
-    are wrong falls below 1 - `trust`. New ones count as known in the next round.
+    A pattern's share in a kind is how much of what occurs beside it is known to be of that kind. It is trusted from a
+    share of `trust` on, with `support` different known identifiers. An identifier is of a kind if trusted patterns
+    vouch for at least half of its occurrences outside the formats. New ones count as known in the next round. All
+    shares are of occurrences, so they stay the same when a corpus grows by more of the same texts.
     """
+    free = contexts.where("kind is null").groupBy("instance").agg(F.count("*").alias("free"))
     links = contexts.select("instance", "kind", F.explode("patterns").alias("pattern")).where("length(pattern) > 1")
-    links = links.groupBy("instance", "pattern").agg(F.min("kind").alias("kind"))
-    seeds = links.groupBy("instance").agg(F.min("kind").alias("kind")).where("kind is not null")
-    links, known = durable(links.select("instance", "pattern")), durable(seeds)
+    links = links.groupBy("instance", "pattern").agg(F.count("*").alias("n"), F.count("kind").alias("sure"), F.min("kind").alias("kind"))
+    links = durable(links.join(free, "instance", "left"))
+    known = durable(contexts.where("kind is not null and telling").groupBy("instance").agg(F.min("kind").alias("found")))
     for _ in range(rounds):
-        counts = links.join(known, "instance", "left").groupBy("pattern").agg(
-            F.count("*").alias("all"), *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS]
-        )
-        best = F.greatest(*[F.struct(F.col(k).alias("n"), F.lit(k).alias("kind")) for k in KINDS])
-        trusted = counts.select("pattern", "all", best.alias("best")).where(F.col("best.n") >= support)
-        trusted = trusted.select("pattern", F.col("best.kind").alias("kind"), (F.col("best.n") / (F.col("all") + 1)).alias("share"))
-        doubt = F.exp(F.sum(F.log1p(-F.col("share"))))
-        scored = links.join(known, "instance", "left_anti").join(trusted, "pattern").groupBy("instance", "kind").agg(doubt.alias("doubt"))
-        new = scored.where(F.col("doubt") <= 1 - trust).groupBy("instance").agg(F.min_by("kind", F.struct("doubt", "kind")).alias("kind"))
+        hits = F.when(F.col("found").isNotNull(), F.col("n")).otherwise(F.col("sure"))
+        each = links.join(known, "instance", "left").select("pattern", "n", hits.alias("hits"), F.coalesce("found", "kind").alias("kind"))
+        of = [F.struct(F.sum(F.when(F.col("kind") == k, F.col("hits")).otherwise(0)).alias("n"), F.count_if(F.col("kind") == k).alias("different"), F.lit(k).alias("kind")) for k in KINDS]
+        counts = each.groupBy("pattern").agg(F.sum("n").alias("all"), F.greatest(*of).alias("best"))
+        share = F.col("best.n") / (F.col("all") + 1)
+        trusted = counts.where((F.col("best.different") >= support) & (share >= trust)).select("pattern", F.col("best.kind").alias("kind"), share.alias("share"))
+        vouched = F.col("share") * (F.col("n") - F.col("sure")) / F.col("free")
+        before, after = (F.sum(F.when(F.col("pattern").startswith(side), vouched).otherwise(0)) for side in "<>")
+        scored = links.where("n > sure").drop("kind").join(known, "instance", "left_anti").join(trusted, "pattern")
+        scored = scored.groupBy("instance", "kind").agg(((1 - before) * (1 - after)).alias("doubt")).where("doubt <= 0.5")
+        new = scored.groupBy("instance").agg(F.min_by("kind", F.struct("doubt", "kind")).alias("found"))
         known = durable(known.union(new))
-    return contexts.where("kind is null").drop("kind").join(known, "instance").select("key", "kind", "start", "end")
+    return contexts.where("kind is null").join(known, "instance").select("key", F.col("found").alias("kind"), "start", "end")
 
 
 def find_private_data(docs: DataFrame, text_column: str = "text", rounds: int = 3) -> DataFrame:

@@ -108,6 +108,17 @@ def test_context_finds_identifiers_without_a_format(rows):
     assert hidden["text"] == "so telephone <phone> today"
 
 
+@pytest.mark.parametrize("numbers", [1_000, 10_000])
+def test_common_years_stay_clean_however_large_the_corpus(rows, numbers):
+    # Made up for the test: years at random places of running text, and one phone number to 49 of them.
+    pick = random.Random(numbers)
+    parts = [f"{pick.choice(WORDS[:20])} {pick.randrange(1940, 2021) if i % 50 else f'+44 20 {1940 + i // 50 % 81} {i:04d}'}" for i in range(numbers)]
+    docs = [(i, " ".join(parts[i : i + 100]) + " end") for i in range(0, numbers, 100)]
+    found = private_data.find_private_data(rows(docs).drop("spans"))
+    assert found.where("size(base_spans) = 2").count() == len(docs)
+    assert found.where("size(spans) > size(base_spans)").count() == 0
+
+
 def test_fingerprints_tell_copies_from_other_texts(rows):
     text = "the " + " of the ".join(prose(5).split())
     edited = text.replace(" of the ", " is a ", 3).upper()
