@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from talad.llm.arrow_text import text_slices
 from talad.llm.words import BASE, word_hashes
 
-#: 1: the word counts, 0: it may differ. Any one replaced word in a window of 10 leaves a mask intact.
-MASKS = ("1101100111", "1110011011", "0011111100")
+#: 1: the word counts, 0: it may differ. Wherever a fifth of the words of a passage of 13 or more are replaced, a mask fits.
+MASKS = ("11101111", "11010010111", "111110011", "1100100010111", "1110101011", "1111111")
 BLOCK_BYTES = 32 << 20
 
 

@@ -189,6 +189,24 @@ def test_leaks_are_found_with_replaced_words(rows, spark):
     assert decontaminate.contaminated(rows(docs), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("length", "replaced"), [(13, 2), (15, 3), (20, 4), (25, 5)])
+def test_a_seed_fits_wherever_a_fifth_of_the_words_are_replaced(length, replaced):
+    # Other lengths hold a passage of one of these, with no more words replaced.
+    gaps = np.array([sum(1 << i for i in places) for places in combinations(range(length), replaced)])
+    missed = np.ones(len(gaps), bool)
+    for mask in decontaminate.MASKS:
+        for start in range(length - len(mask) + 1):
+            missed &= gaps & (int(mask[::-1], 2) << start) != 0
+    assert not missed.any()
+
+
+def test_leaks_are_found_with_every_fifth_word_replaced(rows, spark):
+    item = prose(71, 40).split()
+    docs = [(k, " ".join("other" if i % 5 == k else w for i, w in enumerate(item))) for k in range(5)]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontaminate.contaminated(rows(docs), benchmark).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<html><body><nav><a href=x>Home</a></nav><article><h1>Ti &amp; tle</h1><p>One <b>two</b>\n three<p>four<script>no()</script></article>"
     page += '<section class="comments"><p>first!</p></section><footer>&copy; us</footer></body></html>'
