@@ -207,6 +207,15 @@ def test_leaks_are_found_with_every_fifth_word_replaced(rows, spark):
     assert sorted(r["doc_id"] for r in decontaminate.contaminated(rows(docs), benchmark).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_leaks_of_short_items(rows, spark):
+    items = {n: prose(80 + n, n).split() for n in (2, 4, 9, 10, 12)}
+    docs = [(n, f"here: {' '.join(item)} !") for n, item in items.items()]
+    docs += [(100 + n, " ".join(["other", *item[1:]])) for n, item in items.items()] + [(200 + n, " ".join(item[: n * 3 // 4])) for n, item in items.items()]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontaminate.contaminated(rows(docs), benchmark)
+    assert sorted(tuple(r) for r in found.collect()) == [(n, n, n) for n in items] + [(100 + n, n, n) for n in (9, 10, 12)]
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<html><body><nav><a href=x>Home</a></nav><article><h1>Ti &amp; tle</h1><p>One <b>two</b>\n three<p>four<script>no()</script></article>"
     page += '<section class="comments"><p>first!</p></section><footer>&copy; us</footer></body></html>'
