@@ -19,26 +19,33 @@ COMMON = (
     "el los las y del se una por con no su para al lo como más o pero sus"
 )
 CHAIN_WORDS = 2
+#: With fewer common words than one in so many, a text is in another language or a list, and each of its words begins a chain.
+SPARSE = 20
 
 
 def fingerprint(text: Column) -> Column:
     """The text's set of chains, as sorted 8-digit hexadecimal hashes joined into one string.
 
-    Case and marks around words do not count. The start of the text counts as a common word; a text without any chain
-    gets its own hash. Null counts as empty.
+    Case and marks around words do not count. The start of the text counts as a common word. Where common words are
+    rare, every word begins a chain, so that the whole text counts. A text without any chain gets its own hash. Null counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
     common = sorted(set(COMMON.split()))
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    marked = F.transform(words, lambda w: F.when(w.isin(common), "^ ").otherwise(F.concat(w, F.lit(" "))))
-    runs = F.split(F.array_join(marked, ""), r"(?:\^ )+")
 
     def chains(runs: Column) -> Column:
         # A run of other words begins after a common word; its chain may go on into the next run.
         following = F.transform(runs, lambda run, i: F.concat(run, F.coalesce(F.get(runs, i + 1), F.lit(""))))
         return F.filter(F.transform(following, lambda c: F.substring_index(c, " ", CHAIN_WORDS)), lambda c: c != "")
 
-    found = with_value(with_value(runs, chains), lambda c: F.when(F.size(c) > 0, c).otherwise(F.array(text)))
+    def spread(words: Column) -> Column:
+        marked = F.transform(words, lambda w: F.when(w.isin(common), "^ ").otherwise(F.concat(w, F.lit(" "))))
+        runs = F.split(F.array_join(marked, ""), r"(?:\^ )+")
+        every = F.transform(words, lambda w, i: F.array_join(F.slice(words, i + 1, CHAIN_WORDS), " "))
+        sparse = F.size(F.filter(words, lambda w: w.isin(common))) * SPARSE < F.size(words)
+        return F.when(sparse, every).otherwise(with_value(runs, chains))
+
+    found = with_value(with_value(words, spread), lambda c: F.when(F.size(c) > 0, c).otherwise(F.array(text)))
     hashes = F.transform(found, lambda c: F.lpad(F.lower(F.hex(F.xxhash64(c).bitwiseAND(0xFFFFFFFF))), 8, "0"))
     return F.array_join(F.array_sort(F.array_distinct(hashes)), "")
 

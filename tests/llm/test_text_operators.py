@@ -129,6 +129,14 @@ def test_fingerprints_tell_copies_from_other_texts(rows):
     assert prints[4] == prints[5] != prints[6]
 
 
+def test_fingerprints_see_the_whole_of_texts_without_common_words(rows):
+    start, one, two = "добрый день", prose(7, 40), prose(8, 40)
+    texts = [f"{start} {one}", f"{start} {two}", f"{start} {one} {two}", f"{start} {one} the"]
+    prints = {r["doc_id"]: r["fingerprint"] for r in spot_signatures.add_fingerprint(rows(list(enumerate(texts)))).collect()}
+    near = rows([(0, "")]).select(*[spot_signatures.likeness(F.lit(prints[0]), F.lit(prints[i])) for i in (1, 2, 3)]).first()
+    assert near[0] < 0.1 and 0.4 < near[1] < 0.6 and near[2] > 0.9
+
+
 def test_quality_of_held_out_texts(spark):
     good = [f"{prose(i, 20).capitalize()}.\n{prose(i + 500, 30)}." for i in range(300)]
     bad = [f"{prose(i, 8)}\n{(WORDS[i] + ' ') * 40}\n{prose(i + 900, 25).upper().replace(' ', '!! ')}" for i in range(300)]
