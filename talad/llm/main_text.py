@@ -23,6 +23,8 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript svg iframe object title textarea select".split())
+#: What can begin inside a head without ending it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: A new one of these ends an open one of the same kind inside the same parent.
 SIBLINGS = {t: frozenset(g.split()) for g in ("p", "li", "dt dd", "tr", "td th", "option") for t in g.split()}
 NAME = re.compile(r"[a-z]+")
@@ -60,7 +62,14 @@ class BlockReader(HTMLParser):
             self.links -= tag == "a"
         del self.open[depth:]
 
+    def _end_head(self) -> None:
+        """The end tag of a head may be left out: what cannot stand in the head ends it."""
+        while self.open and self.open[-1][0] == "head":
+            self._leave(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -95,6 +104,8 @@ class BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and data.strip():
+            self._end_head()
         if not self.unseen:
             self.parts.append(data)
             if self.links:

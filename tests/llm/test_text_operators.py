@@ -233,6 +233,13 @@ def test_main_text_of_odd_pages(spark):
     assert found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize("begin", ["<body><article><p>", "<article><p>", "<link href=x><body><article>"])
+def test_main_text_after_a_head_without_end_tag(begin):
+    page = f"<html><head><title>T</title><script>no()</script>\n{begin}One <b>two</b> three.</article></html>"
+    assert [b.text for b in main_text.blocks_of(page)] == ["One two three."]
+    assert [b.text for b in main_text.blocks_of("<head><title>T</title>One")] == ["One"]
+
+
 def test_near_duplicate_groups_match_all_pairs(rows):
     docs = [*((i, t) for i, t in ODD if i != 8), *((100 + i, prose(i % 12, 300) + " " + prose(i, i % 3)) for i in range(80))]
     found = {r["doc_id"]: r for r in simhash.near_duplicate_documents(rows(docs)).collect()}
