@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talad.llm import decontaminate, jobs, packing, private_data, quality, simhash
+from talad.llm import decontaminate, jobs, private_data, quality, simhash
 from talad.llm.durable import written
 
 
@@ -33,7 +33,7 @@ def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place them in training sequences."""
-    return jobs.packed_pieces(packing.pack(docs, jobs.vocabulary_file()))
+    return jobs.packed_documents(docs)
 
 
 STAGES = [

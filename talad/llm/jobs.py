@@ -7,11 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talad.llm import decontaminate, language_model, main_text, packing, private_data, quality, repeats, simhash
+from talad.llm import decontaminate, language_model, main_text, manifest, packing, private_data, quality, repeats
+from talad.llm import sentence_pieces, simhash, tokenizer_alignment
+from talad.llm.durable import written
 
 #: Documents held out from learning have this remainder of their id's checksum.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
 GOOD_QUALITY = 0.7
+#: Strings that the byte-level vocabulary reads as one token of their own.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,7 +62,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(packing.pack(table(spark, folder, "documents"), vocabulary_file()))
+    return packed_documents(table(spark, folder, "documents"))
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """Pieces of documents that the byte-level vocabulary encodes."""
+    return packed_pieces(packing.pack(docs, vocabulary_file(), special=SPECIAL_TOKENS))
 
 
 def packed_pieces(pieces: DataFrame) -> DataFrame:
@@ -97,3 +107,50 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 10) == 0
     scores = language_model.score_documents(table(spark, folder, "documents"), "crc32(cast(cast(doc_id as string) as binary)) % 10 <> 0")
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and a digest of the text that they decode to."""
+    model = vocabulary_file(PIECE_MODEL)
+    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(table(spark, folder, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where two tokenizers' tokens end together in each document, and how common the tokens that meet there are."""
+    files = vocabulary_file(), vocabulary_file(PIECE_MODEL)
+    aligned = tokenizer_alignment.align_tokens(table(spark, folder, "documents"), *files)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = tokenizer_alignment.count_links(written(aligned.select("doc_id", "n_a", "n_b", "n_groups", groups, "links")), *files)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of each document, its proof up to the dataset's root, and whether a changed text is found out.
+
+    Half of the documents are checked as if they had lost their line breaks.
+    """
+
+    def leaf(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.when(fold(F.col("doc_id"), 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = table(spark, folder, "documents")
+    leaves = leaf(F.col("text")).alias("leaf"), leaf(changed).alias("seen")
+    rows = docs.select(F.col("source").alias("tree"), F.col("doc_id").alias("key"), *leaves)
+    proven = manifest.manifest(rows).withColumn("folded_root", manifest.fold(F.col("row.seen"), F.col("proof")))
+    return proven.select(
+        F.col("row.key").alias("doc_id"),
+        "row.leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

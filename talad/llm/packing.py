@@ -7,6 +7,7 @@ fills its own sequences in one pass over its documents and nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talad.llm.arrow_text import text_slices
+from talad.llm.vocabulary import broadcast_file
 
 CACHE_WORDS = 1_000_000
 OUTPUT_ROWS = 4096
@@ -29,25 +31,26 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 class WordEncoder:
     """Byte-level BPE ids of texts, looked up word by word.
 
-    `path` is a file of base64 tokens and their ranks. The split rule never joins a space to what precedes it, so a word
-    with its leading space always gets the same ids. Texts with runs of spaces are encoded whole. Strings that look like
-    special tokens are ordinary text.
+    `ranks` is the content of a file of base64 tokens and their ranks. The split rule never joins a space to what precedes
+    it unless both are white space, so a word with its leading space always gets the same ids. Texts in which white
+    space follows a space are encoded whole, as are those with one of the `special` strings, which get their own ids; without
+    `special` such strings are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, ranks: bytes, special: dict[str, int] | None = None):
         from tiktoken import Encoding
 
-        with open(path, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        tokens = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.encoding = Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=special or {})
+        self.whole = re.compile("|".join([r" \s", "\0", *map(re.escape, special or {})]))
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all", disallowed_special=()), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a text."""
-        if "  " in text or "\0" in text:
+        if self.whole.search(text):
             return self._encode(text)
         words = text.replace(" ", "\0 ").split("\0")
         for word in set(words).difference(self.ids):
@@ -91,6 +94,7 @@ def pack(
     capacity: int = 2048,
     end_id: int = 1,
     slack: float = 1 / 64,
+    special: dict[str, int] | None = None,
 ) -> DataFrame:
     """Pack every document's ids, followed by `end_id`, into sequences of at most `capacity` ids.
 
@@ -98,11 +102,12 @@ def pack(
     32-bit), doc_tokens, sequence_id, offset (place in the sequence, gapless from 0). What is left in
     half-filled sequences when a task ends is laid end to end and cut into full sequences and
     sequences whose length is a power of two. A null or empty text is the end id alone; repeated rows are
-    packed separately; a null document id is kept; other columns are ignored.
+    packed separately; a null document id is kept; other columns are ignored. Strings in `special` get their own ids.
     """
+    ranks = broadcast_file(docs.sparkSession, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(rank_file)
+        encoder = WordEncoder(ranks.value, special)
         end = np.array([end_id], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 40
         waiting: dict[int, list[tuple]] = {}
