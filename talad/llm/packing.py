@@ -37,13 +37,14 @@ class WordEncoder:
     `special` such strings are ordinary text.
     """
 
-    def __init__(self, ranks: bytes, special: dict[str, int] | None = None):
+    def __init__(self, ranks: bytes, special: dict[str, int] | None = None, most_words: int = CACHE_WORDS):
         from tiktoken import Encoding
 
         tokens = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=special or {})
         self.whole = re.compile("|".join([r" \s", "\0", *map(re.escape, special or {})]))
         self.ids: dict[str, bytes] = {}
+        self.most_words = most_words
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode(text, allowed_special="all", disallowed_special=()), "<u4").tobytes()
@@ -56,7 +57,7 @@ class WordEncoder:
         for word in set(words).difference(self.ids):
             self.ids[word] = self._encode(word)
         ids = b"".join(map(self.ids.__getitem__, words))
-        if len(self.ids) > CACHE_WORDS:
+        if len(self.ids) > self.most_words:
             self.ids.clear()
         return ids
 

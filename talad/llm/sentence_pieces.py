@@ -20,7 +20,7 @@ from talad.llm.vocabulary import broadcast_file
 
 MARKER = "▁"
 CHUNK = re.compile(f"{MARKER}+[^{MARKER}]*")
-#: A task forgets its table when it holds more chunks, so its memory does not grow with the corpus.
+#: A task starts a new table when the old one holds more chunks, so its memory does not grow with the corpus.
 TABLE_CHUNKS = 1_000_000
 
 
@@ -32,7 +32,7 @@ class PieceEncoder:
     marker.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, most_chunks: int = TABLE_CHUNKS):
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_proto=model)
@@ -44,13 +44,14 @@ class PieceEncoder:
         #: The library puts a marker before what it gets, so it gets chunks without their first one, and never a marker alone.
         self.single = {MARKER: array("I", [pieces.index(MARKER)]).tobytes()}
         self.table = dict(self.single)
+        self.most_chunks = most_chunks
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         if not text:
             return b""
         chunks = CHUNK.findall(MARKER + text.replace(" ", MARKER))
-        if len(self.table) > TABLE_CHUNKS:
+        if len(self.table) > self.most_chunks:
             self.table = dict(self.single)
         new = list(set(chunks).difference(self.table))
         for chunk, ids in zip(new, self.processor.encode([c[1:] for c in new], num_threads=1), strict=True):

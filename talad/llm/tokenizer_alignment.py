@@ -28,7 +28,9 @@ from talad.llm.vocabulary import broadcast_file
 #: Token ends that one piece of a merge compares.
 PIECE_WORK = 1 << 16
 #: Text aligned at once; its tokens take about a hundred times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+#: Words whose ids each of a task's two tokenizers remembers.
+TABLE_WORDS = 200_000
 
 
 def merge_cuts(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +98,7 @@ class Aligner:
     """Both tokenizers, the bytes of their tokens and the pairs that can be linked."""
 
     def __init__(self, ranks: bytes, model: bytes):
-        self.encoders = WordEncoder(ranks), PieceEncoder(model)
+        self.encoders = WordEncoder(ranks, most_words=TABLE_WORDS), PieceEncoder(model, TABLE_WORDS)
         ranked = {int(rank): b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
         processor = self.encoders[1].processor
         pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
@@ -110,12 +112,15 @@ class Aligner:
         self.names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, self.tokens)))], object)
 
     def ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A's and B's ids of a text; none if either's tokens do not spell the text with a space before it."""
+        """A's and B's ids of a text; none if either's tokens do not spell the text with a space before it.
+
+        Neither tokenizer changes a text but for B, which reads a marker in it as a space. That is shorter, so lengths tell.
+        """
         spelled = f" {text}"
         found = [np.frombuffer(e.encode(t), "<u4") for e, t in zip(self.encoders, (spelled, text), strict=True)]
-        for tokens, ids in zip(self.tokens, found, strict=True):
-            if not text or b"".join(map(tokens.__getitem__, ids.tolist())) != spelled.encode():
-                return np.empty(0, "<u4"), np.empty(0, "<u4")
+        length = len(spelled.encode())
+        if not text or any(sizes[ids].sum() != length for sizes, ids in zip(self.sizes, found, strict=True)):
+            return np.empty(0, "<u4"), np.empty(0, "<u4")
         return found[0], found[1]
 
     def align(self, texts: list[str]) -> pa.RecordBatch:

@@ -43,10 +43,9 @@ def test_pieces_and_decoded_texts_equal_the_library(rows, files, pieces):
     assert all(r["text"] == pieces.decode(r["ids"]) for r in found)
 
 
-def test_a_full_table_of_chunks_starts_again(files, pieces, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "TABLE_CHUNKS", 3)
+def test_a_full_table_of_chunks_starts_again(files, pieces):
     with open(files[1], "rb") as file:
-        encoder = sentence_pieces.PieceEncoder(file.read())
+        encoder = sentence_pieces.PieceEncoder(file.read(), most_chunks=3)
     assert all(list(array("I", encoder.encode(t))) == pieces.encode(t) for t in TEXTS)
 
 
@@ -95,7 +94,7 @@ def plain_alignment(text, byte_bpe, pieces):
     return a.ids, [i for i, _ in tokens], ";".join(groups), links
 
 
-def test_alignment_and_counts_equal_a_plain_search(rows, files, byte_bpe, pieces, monkeypatch):
+def test_alignment_and_counts_equal_a_plain_search(rows, files, byte_bpe, pieces):
     docs = [(i, t) for i, t in ODD if t is None or len(t) < 100] + list(enumerate(TEXTS[:600], 1))
     aligned = tokenizer_alignment.align_tokens(rows(docs), *files)
     found = {(r["doc_id"], r["groups"]): r for r in tokenizer_alignment.count_links(aligned, *files).collect()}
