@@ -68,7 +68,9 @@ def commands(requests: DataFrame, *actions: str) -> DataFrame:
 
     The action filter is applied before the de-duplication so it reaches the scan.
     """
-    r = requests.filter(F.col("action").isin(*actions))
-    r = distinct_deliveries(r)
-    return r.withColumn("v", parse_payload(F.col("payload"))).withColumn(
-        "json_ok", is_json_object(F.col("payload")))
+    return with_payload(distinct_deliveries(requests.filter(F.col("action").isin(*actions))))
+
+
+def with_payload(requests: DataFrame) -> DataFrame:
+    """Add the parsed payload ``v`` and whether it is a JSON object, ``json_ok``."""
+    return requests.withColumn("v", parse_payload(F.col("payload"))).withColumn("json_ok", is_json_object(F.col("payload")))
