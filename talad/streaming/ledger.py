@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 import talad
@@ -25,10 +25,10 @@ from talad.operators.ledger_commands import PAYMENT_METHODS
 from talad.operators.ordinals import next_ids
 from talad.operators.replay import from_cents, to_cents
 from talad.sources.requests import LEDGER_ACTIONS, request_lock_id, with_payload
+from talad.streaming.state import latest_updates, read_updates, start_updates
 
 cloudpickle.register_pickle_by_value(talad)
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STALL = ["market_id", "lock_id"]
 POSTED = "array<struct<lock_id:string,billing_month:string,type:string,description:string,amount:string>>"
 CHARGE = ["lease", "id", "month", "type", "description", "code", "amount", "paid"]
@@ -210,24 +210,12 @@ def start_ledger(requests: DataFrame, leases: DataFrame, charges: DataFrame, pay
     start = starting_state(leases, charges, ledger_payments, allocations).groupBy(*STALL)
     lines = ledger_lines(requests, ledger_payments, leases).groupBy(*STALL)
     updates = lines.transformWithState(StallLedger(), UPDATE, "Update", "None", start)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:09d}")
-
-    spark = requests.sparkSession
-    store = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(store)
-    spark.conf.set(store, STATE_STORE)
-    try:
-        return updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir) \
-            .trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(store, before)
+    return start_updates(updates, out_dir, checkpoint_dir)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """Requests that changed nothing: seq, reason. A request for several stalls has a row for each that refused it."""
-    return spark.read.parquet(f"{out_dir}/updates").filter("reason is not null").select(*STALL, "seq", "reason")
+    return read_updates(spark, out_dir).filter("reason is not null").select(*STALL, "seq", "reason")
 
 
 def read_balances(spark: SparkSession, out_dir: str, leases: DataFrame, charges: DataFrame) -> DataFrame:
@@ -235,9 +223,7 @@ def read_balances(spark: SparkSession, out_dir: str, leases: DataFrame, charges:
 
     Leases that the stream opened are numbered after the stored ones, in the order of their requests.
     """
-    latest = Window.partitionBy("lease").orderBy(F.col("batch").desc())
-    updates = spark.read.parquet(f"{out_dir}/updates").filter("reason is null")
-    updates = updates.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").select(
+    updates = latest_updates(read_updates(spark, out_dir).filter("reason is null"), "lease").select(
         *STALL, "lease", from_cents(F.col("outstanding"), SUM).alias("_owed"), from_cents(F.col("electric"), SUM).alias("_electric"))
     stored = account_balances(leases, charges, include_closed=True).join(updates.drop(*STALL).withColumnRenamed("lease", "lease_id"), "lease_id", "left")
     stored = stored.select("lease_id", *STALL, F.coalesce("_owed", "outstanding").alias("outstanding"),
