@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from talad.functions.calendar import market_day
 from talad.functions.dates import local_day
+from talad.functions.numbers import MONEY
 from talad.operators.cleaning import dedupe_leave
-from talad.operators.views import latest_live_bookings, leave_status_on, market_days, sold_stalls_on
+from talad.operators.views import CANCEL_TYPES, LEAVE_TYPES, leave_status_on, market_days, sold_stalls_on
+
+ANY_ZONE = "ได้ทุกโซน"  # "any zone", shown for a queue entry without preferred zones
 
 
 def _market_day_of(markets: DataFrame, date: str) -> DataFrame:
@@ -80,6 +83,53 @@ def public_documents(status: DataFrame, ts: str) -> DataFrame:
         F.lit(ts).alias("ts"))).alias("document"))
 
 
+def public_pages(markets: DataFrame, vendors: DataFrame, leave_typed: DataFrame, queue_typed: DataFrame,
+                 bookings_typed: DataFrame, settings: DataFrame, start: str = "2023-01-01", end: str = "2026-12-31") -> DataFrame:
+    """What the public may see of every market on each of its market days: vendors, leave, queue, sold stalls and rules.
+
+    Built from listed fields only; no phone, LINE id, debt or payment method can pass. Vendors, unpaid stalls and rules are as they
+    are now. Every list is gathered per market day, so no list grows with the period.
+    """
+    days = market_days(markets, start, end).withColumnRenamed("market_day", "date")
+    day = ["market_id", "date"]
+
+    def listed(rows: DataFrame, name: str, fields: list, by: str) -> DataFrame:
+        """Per market day, the rows' fields as a list ordered by ``by``."""
+        found = F.sort_array(F.collect_list(F.struct(F.col(by).alias("_by"), F.struct(*fields).alias("_row"))))
+        return rows.groupBy(*day).agg(F.transform(found, lambda r: r["_row"]).alias(name))
+
+    live = vendors.filter(F.col("status") != "terminated")
+    shown = F.when(F.col("status") == "unpaid", "active").otherwise(F.col("status"))
+    today = live.groupBy("market_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("lock_id").alias("lock"), "zone", "name", "product", shown.alias("status")))).alias("vendors"),
+        F.sort_array(F.collect_list(F.when(F.col("status") == "unpaid", F.col("lock_id")))).alias("unpaid_locks"))
+
+    events = leave_typed.filter(F.col("type").isin(*LEAVE_TYPES, *CANCEL_TYPES)).join(days, day, "left_semi")
+    away = events.groupBy(*day, "lock_id").agg(F.max_by(F.struct("type", "note"), "row_no").alias("_last")).filter(F.col("_last.type").isin(*LEAVE_TYPES))
+    away = listed(away, "leave", [F.col("lock_id").alias("lock"), "_last.type", "_last.note"], "lock_id")
+
+    any_zone = F.when(F.size("zone_pref") == 0, F.array(F.lit(ANY_ZONE))).otherwise(F.col("zone_pref"))
+    queue = queue_typed.withColumnRenamed("market_date", "date").filter(F.col("status") != "cancelled").join(days, day, "left_semi")
+    queue = listed(queue, "queue", ["id", any_zone.alias("zone_pref"), "note", "vendor_name", "status", "assigned_lock", "product", "requested_at"], "row_no")
+
+    money = [F.coalesce(F.col(c), F.lit(0)).cast(MONEY).alias(c) for c in ("price", "total")]
+    sold = sold_stalls_on(bookings_typed, queue_typed, days.withColumnRenamed("date", "day"))
+    sold = listed(sold, "sold", [F.col("lock_id").alias("lock"), "zone", "vendor_name", "product", *money, "via", "time"], "lock_id")
+
+    pages = days.join(away, day, "left").join(queue, day, "left").join(sold, day, "left").join(today, "market_id", "left") \
+        .join(settings.select("market_id", F.col("rules_text").alias("rules")), "market_id", "left")
+    lists = ["vendors", "unpaid_locks", "leave", "queue", "sold"]
+    empty = {name: F.coalesce(F.col(name), F.array().cast(pages.schema[name].dataType)) for name in lists}
+    return pages.withColumns(empty).select(*day, *lists, "rules")
+
+
+def page_documents(pages: DataFrame, ts: str) -> DataFrame:
+    """Each page as JSON text ``{status, data, ts}``: market_id, document."""
+    data = F.struct(*[name for name in pages.columns if name != "market_id"]).alias("data")
+    whole = F.struct(F.lit("ok").alias("status"), data, F.lit(ts).alias("ts"))
+    return pages.select("market_id", F.to_json(whole, {"ignoreNullFields": "false"}).alias("document"))
+
+
 def market_day_occupancy(markets: DataFrame, stalls: DataFrame, leases: DataFrame, leave_typed: DataFrame,
                          bookings_typed: DataFrame, start: str = "2023-01-01", end: str = "2026-12-31") -> DataFrame:
     """Per market day: stalls let, vendors away, day stalls sold and the share of usable stalls in use.

@@ -49,23 +49,28 @@ def clean_phones(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return _union(parts)
 
 
+MONEY_CELLS = {"daily_rate": "dailyRate", "unpaid_penalty": "unpaid_penalty", "unpaid_other": "unpaid_other"}
+COUNT_CELLS = ["elec_bulb", "elec_fan", "elec_small", "elec_large"]
+
+
+def _vendor_values() -> dict:
+    """The vendor sheet's typed cells by name: blank money and counts are 0, unreadable ones NULL."""
+    money = {name: F.when(is_blank(F.col(cell)), F.lit(0).cast(MONEY)).otherwise(parse_money(F.col(cell))) for name, cell in MONEY_CELLS.items()}
+    return money | {name: parse_count(F.col(name)) for name in COUNT_CELLS} | {"elec_special": parse_elec_special(F.col("elec_special"))[0]}
+
+
 def coerce_values(vendor_sheet: DataFrame) -> DataFrame:
     """The vendor sheet's money, counts and special-appliance JSON typed with fixed fallbacks."""
-    money_cols = {"daily_rate": "dailyRate", "unpaid_penalty": "unpaid_penalty", "unpaid_other": "unpaid_other"}
-    count_cols = ["elec_bulb", "elec_fan", "elec_small", "elec_large"]
-    special, special_bad = parse_elec_special(F.col("elec_special"))
-    money = {k: F.when(is_blank(F.col(v)), F.lit(0).cast(MONEY)).otherwise(parse_money(F.col(v)))
-             for k, v in money_cols.items()}
-    bad = reduce(lambda a, b: a | b,
-                 [money_is_bad(F.col(v)) for v in money_cols.values()]
-                 + [count_is_bad(F.col(c)) for c in count_cols] + [special_bad])
-    return vendor_sheet.select(
-        "row_no", "market_id", "lock",
-        *[money[k].alias(k) for k in money_cols],
-        *[parse_count(F.col(c)).alias(c) for c in count_cols],
-        special.alias("elec_special"),
-        bad.alias("bad"),
-    )
+    bad = [*(money_is_bad(F.col(cell)) for cell in MONEY_CELLS.values()), *(count_is_bad(F.col(name)) for name in COUNT_CELLS)]
+    bad = reduce(lambda a, b: a | b, bad, parse_elec_special(F.col("elec_special"))[1])
+    return vendor_sheet.select("row_no", "market_id", "lock", *[value.alias(name) for name, value in _vendor_values().items()], bad.alias("bad"))
+
+
+def list_vendors(vendor_sheet: DataFrame) -> DataFrame:
+    """Every vendor-sheet row, terminated and repeated ones too, with phones and values typed and the rest as stored."""
+    return vendor_sheet.withColumns(_vendor_values() | {"phone": clean_phone(F.col("phone"))}).select(
+        "row_no", "market_id", "lock", "zone", "name", "phone", "line", "product", "type", "daily_rate", *COUNT_CELLS, "elec_special",
+        "status", "unpaid_penalty", "unpaid_other", "unpaid_other_label", "created_at", "updated_at")
 
 
 def strip_markup(vendor_sheet: DataFrame) -> DataFrame:

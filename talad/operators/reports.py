@@ -132,3 +132,15 @@ def list_payments(payments: DataFrame, date=None, month="2026-07", start=None, e
         p = p.filter(F.col("lock_id") == lock_id)
     return p.select("id", "market_id", "lease_id", "lock_id", "type", "amount", "penalty", "other_fee",
                     "method", "date", "time")
+
+
+def list_voided_payments(voided: DataFrame, lock_id: str | None = None) -> DataFrame:
+    """The trail of reversed payments: who took back what, why and when, with rank 1 for the newest of each market."""
+    paid, given = F.col("payment_snapshot"), F.col("allocation_snapshot")
+    back = F.aggregate(given, F.lit(0).cast(SUM), lambda total, part: (total + F.coalesce(part["amount"], F.lit(0))).cast(SUM))
+    rows = voided.select("id", "market_id", "original_payment_id", paid["lease_id"].alias("lease_id"), paid["lock_id"].alias("lock_id"),
+                         paid["vendor_name"].alias("vendor_name"), paid["amount"].alias("amount"), paid["date"].alias("paid_on"),
+                         back.alias("returned"), "reason", "voided_by", "voided_at")
+    if lock_id is not None:
+        rows = rows.filter(F.col("lock_id") == lock_id)
+    return ordinal_within(rows, ["market_id"], [F.col("voided_at").desc_nulls_last(), F.col("id").desc()], "rank")

@@ -91,3 +91,7 @@ def reconcile_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
 def receivables_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.receivables_history(read_table(spark, base_dir, "markets"), read_table(spark, base_dir, "vendor_charges"),
                                       read_table(spark, base_dir, "payment_allocations"), read_table(spark, base_dir, "voided_payments"))
+
+
+def list_voided_payments(spark: SparkSession, base_dir: str, lock_id: str | None = None) -> DataFrame:
+    return reports.list_voided_payments(read_table(spark, base_dir, "voided_payments"), lock_id)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talad.operators import cleaning
+from talad.operators import cleaning, migration
 from talad.sources import requests as rq
 from talad.sources import sheets
 from talad.sources.outputs import new_folder, write_tables
-from talad.sources.tables import read_table
+from talad.sources.tables import conform_schema, read_table, scan_sheet_exports
 
 VENDOR_COLUMNS = ["market_id", "lock_id", "zone", "name", "phone", "product", "type", "daily_rate",
                   "elec_bulb", "elec_fan", "elec_small", "elec_large", "status", "created_at", "updated_at"]
@@ -26,6 +26,10 @@ def load_vendor_sheet(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_tables(spark, {"vendors": typed, "quarantine": quarantine}, out_dir)["vendors"].select(*VENDOR_COLUMNS)
 
 
+def list_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.list_vendors(read_table(spark, base_dir, "vendor_sheet"))
+
+
 def load_vendor_sheet_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     _, q = sheets.load_vendor_sheet(read_table(spark, base_dir, "vendor_sheet"))
     return q
@@ -132,3 +136,19 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "vendor_leases"), read_table(spark, base_dir, "vendor_charges"),
         read_table(spark, base_dir, "payments"), read_table(spark, base_dir, "payment_allocations"),
         bookings_typed(spark, base_dir))
+
+
+def migrate_sheets(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the CSV exports ``<export_dir>/<sheet>/market_id=<id>/*.csv``; returns control counts per market and table.
+
+    Writes the sheets as they were read (``raw``), the five clean tables (``clean``) and the rows that could not be typed
+    (``quarantine``). Files may have older layouts; columns that they lack count as blank.
+    """
+    folder = out_dir or new_folder(spark)
+    raw = {name: migration.number_rows(conform_schema(scan_sheet_exports(spark, f"{export_dir}/{name}"), columns.split()))
+           for name, columns in migration.SHEET_COLUMNS.items()}
+    raw = write_tables(spark, raw, f"{folder}/raw")
+    clean, quarantine = migration.clean_sheets(raw)
+    clean = write_tables(spark, clean, f"{folder}/clean")
+    write_tables(spark, {"quarantine": quarantine}, folder)
+    return migration.control_counts(raw, clean)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talad.operators import audits, billing, board, views
 from talad.plans.sheet_jobs import activity_typed, bookings_typed, leave_typed, queue_typed, vendors
 from talad.sources.outputs import new_folder, write_tables
+from talad.sources.sheets import load_queue_sheet
 from talad.sources.tables import read_table
 
 
@@ -89,6 +90,22 @@ def publish_public_status(spark: SparkSession, base_dir: str, date: str = "2026-
     return status
 
 
+def export_public_documents(spark: SparkSession, base_dir: str, start: str = "2023-01-01", end: str = "2026-12-31",
+                            out_dir: str | None = None) -> DataFrame:
+    """The public page of every market and market day; writes them as a table and as JSON text.
+
+    ``documents/market_id=<id>`` holds one document per line and market day.
+    """
+    markets, folder = read_table(spark, base_dir, "markets"), out_dir or new_folder(spark)
+    queue = load_queue_sheet(read_table(spark, base_dir, "floating_queue"), "product")
+    settings = billing.resolve_settings(markets, read_table(spark, base_dir, "api_requests"))
+    pages = board.public_pages(markets, vendors(spark, base_dir), leave_typed(spark, base_dir), queue, bookings_typed(spark, base_dir), settings, start, end)
+    pages = write_tables(spark, {"pages": pages}, folder)["pages"]
+    now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+    board.page_documents(pages, now).write.partitionBy("market_id").text(f"{folder}/documents")
+    return pages
+
+
 def market_day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return board.market_day_occupancy(read_table(spark, base_dir, "markets"), read_table(spark, base_dir, "stalls"),
                                       read_table(spark, base_dir, "vendor_leases"), leave_typed(spark, base_dir),

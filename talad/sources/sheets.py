@@ -152,8 +152,8 @@ def split_zone_pref(col: Column) -> Column:
     return F.filter(parts, lambda p: p != "")
 
 
-def load_queue_sheet(queue: DataFrame) -> DataFrame:
-    """Typed floating queue: status, dates, amounts and preferred zones as a list."""
+def load_queue_sheet(queue: DataFrame, *as_stored: str) -> DataFrame:
+    """Typed floating queue: status, dates, amounts and preferred zones as a list, and the columns ``as_stored`` unchanged."""
     status = F.lower(sheet_trim(F.col("status")))
     return with_sheet_dates(queue, dates={"_date": "market_date"}).select(
         "row_no", "id", "market_id",
@@ -172,7 +172,7 @@ def load_queue_sheet(queue: DataFrame) -> DataFrame:
         parse_instant(F.col("sold_at")).alias("sold_at"),
         F.coalesce(F.col("note").contains(DIRECT_SALE_MARK), F.lit(False)).alias("direct"),
         parse_instant(F.col("updated_at")).alias("updated_at"),
-        "zone",
+        "zone", *as_stored,
     )
 
 

@@ -14,30 +14,28 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, base_dir, n) for n in names]
 
 
-def scan_sheet_export(spark: SparkSession, path: str) -> DataFrame:
-    """Load a header-keyed CSV sheet export with every cell as text.
+def scan_sheet_exports(spark: SparkSession, path: str, key: str = "row_no", most_columns: int = 64) -> DataFrame:
+    """CSV sheet exports below ``path``, whatever columns each file has: one map ``cells`` from header to text per sheet row.
 
-    Nothing is inferred; a quoted cell may span lines. A header-only file gives
-    an empty table with the header's columns.
+    Every file starts with its own header, which names the column ``key``; columns may come in any order and differ between
+    files. Nothing is inferred; quoted cells keep commas, quotes and line breaks. A folder named ``column=value`` adds
+    that column. Files are read in one pass whatever their number, apart from finding their headers.
     """
-    return (
-        spark.read.option("header", True).option("multiLine", True).option("inferSchema", False)
-        .option("escape", '"').option("mode", "PERMISSIVE").csv(path)
+    names = [f"_cell{i}" for i in range(most_columns)]
+    files = (
+        spark.read.schema(", ".join(f"{name} string" for name in names)).option("multiLine", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(path)
     )
-
-
-def conform_schema(frames: list[DataFrame], defaults: dict | None = None) -> DataFrame:
-    """Union old and new versions of a table by column name.
-
-    Columns missing from a version are filled with ``defaults[col]`` (NULL when
-    no default is given).
-    """
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    for col, value in (defaults or {}).items():
-        if col in out.columns:
-            out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
-        else:
-            out = out.withColumn(col, F.lit(value))
-    return out
+    folders = [name for name in files.columns if name not in names]
+    rows = files.select(*folders, F.col("_metadata.file_path").alias("_file"), F.array(*names).alias("_row"))
+    is_header = F.array_contains("_row", key)
+    headers = rows.filter(is_header).select("_file", F.filter("_row", lambda name: name.isNotNull()).alias("_header"))
+    rows = rows.filter(~F.coalesce(is_header, F.lit(False))).join(headers, "_file")
+    cells = F.map_from_arrays("_header", F.slice("_row", F.lit(1), F.size("_header")))
+    return rows.select(*folders, cells.alias("cells"))
+
+
+def conform_schema(exports: DataFrame, columns: list[str]) -> DataFrame:
+    """The named columns of sheet exports of any layout; a column that a file lacks is blank, and unnamed ones are left out."""
+    return exports.select(*[name for name in exports.columns if name != "cells"],
+                          *[F.coalesce(F.col("cells")[name], F.lit("")).alias(name) for name in columns])
