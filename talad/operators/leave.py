@@ -2,59 +2,29 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from talad.functions.payload import jfield
 from talad.functions.dates import with_sheet_dates
+from talad.functions.payload import jfield
 from talad.functions.text import sheet_trim
 from talad.operators.cleaning import dedupe_leave
-from talad.operators.replay import none_if_nan, replay
 from talad.operators.views import CANCEL_TYPES, LEAVE_TYPES
 from talad.sources.requests import commands
 
-_LEAVE_SCHEMA = ("kind string, id string, market_id long, lock_id string, date date, type string, note string, "
-                 "manager string, created_at timestamp, zone string, shop string")
-
-
-def _leave_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-    """Replay one stall's commands; each stall-day holds at most one leave or absence row."""
-    out = []
-    for day, cd in c.groupby("date", sort=False):
-        sd = s[s["date"] == day] if len(s) else s
-        out.extend(_leave_day(cd, sd))
-    return pd.DataFrame(out, columns=[f.split(" ")[0] for f in _LEAVE_SCHEMA.split(", ")])
+STALL_DAY = ["market_id", "lock_id", "date"]
+ROW = ["id", *STALL_DAY, "type", "note", "manager", "created_at"]
 
 
-def _leave_day(c: pd.DataFrame, s: pd.DataFrame) -> list:
-    market, lock, day = c["market_id"].iloc[0], c["lock_id"].iloc[0], c["date"].iloc[0]
-    row = None
-    if len(s):
-        row = {k: none_if_nan(s[k].iloc[0]) for k in ("id", "type", "note", "manager", "created_at", "zone", "shop")}
-    traces = []
-    for r in c.itertuples(index=False):
-        if r.action == "clearLeaveForDate":
-            row = None
-        elif r.type in LEAVE_TYPES:
-            if row is None:
-                row = {"id": "LV" + str(int(r.ts_ms)), "zone": r.zone, "shop": r.shop}
-            row.update({"type": r.type, "note": r.note, "manager": r.manager, "created_at": r.ts})
-        elif r.type in CANCEL_TYPES:
-            if row is not None:
-                traces.append({"kind": "trace", "id": "AC" + str(int(r.ts_ms)), "market_id": market, "lock_id": lock,
-                               "date": day, "type": row["type"], "note": None, "manager": r.manager,
-                               "created_at": r.ts, "zone": row.get("zone"), "shop": row.get("shop")})
-            row = None
-    if row is not None:
-        traces.append({"kind": "row", "market_id": market, "lock_id": lock, "date": day, **row})
-    return traces
+def _numbered(prefix: str, ts: Column) -> Column:
+    return F.concat(F.lit(prefix), F.unix_millis(ts).cast("string"))
 
 
 def apply_leave_commands(leave_typed: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply logLeave and clearLeaveForDate in seq order; ``(leave_rows, cancel_traces)``.
 
-    A repeat overwrites the stall-day's row and keeps its id; a cancel removes it
-    and leaves a trace; a clear removes it silently; lease_cancel always appends.
+    A repeat overwrites the stall-day's row and keeps its id; a cancel removes it and leaves a trace; a clear removes it silently;
+    lease_cancel always appends. Cancels and clears cut a stall-day's commands into runs. The first command of a run makes the
+    row, the last one fills it, and the stored row belongs to the first run.
     """
     v = F.col("v")
     c = commands(requests, "logLeave", "clearLeaveForDate").filter(F.col("json_ok")).select(
@@ -62,23 +32,32 @@ def apply_leave_commands(leave_typed: DataFrame, requests: DataFrame) -> tuple[D
         sheet_trim(F.coalesce(jfield(v, "$.data.lock_id"), jfield(v, "$.lockId"))).alias("lock_id"),
         F.coalesce(jfield(v, "$.data.date"), jfield(v, "$.date")).alias("_d"),
         F.lower(sheet_trim(jfield(v, "$.data.type"))).alias("type"),
-        jfield(v, "$.data.note").alias("note"), jfield(v, "$.data.manager").alias("manager"),
-        jfield(v, "$.data.zone").alias("zone"), jfield(v, "$.data.shop").alias("shop"),
-        (F.unix_micros("ts") / 1000).cast("bigint").alias("ts_ms"))
-    c = with_sheet_dates(c, dates={"date": "_d"}).drop("_d").filter(F.col("date").isNotNull())
-    lease_cancel_cmds = c.filter((F.col("action") == "logLeave") & (F.col("type") == "lease_cancel")).select(
-        F.concat(F.lit("LV"), F.col("ts_ms").cast("string")).alias("id"), "market_id", "lock_id", "date", "type",
-        "note", "manager", F.col("ts").alias("created_at"))
-    fold_cmds = c.filter((F.col("action") == "clearLeaveForDate") | F.col("type").isin(*(LEAVE_TYPES + CANCEL_TYPES)))
-    start = dedupe_leave(leave_typed).select("market_id", "lock_id", "date", "id", "type", "note", "manager",
-                                             "created_at", "zone", "shop")
-    key = ["market_id", "lock_id", "date"]
-    touched = start.join(fold_cmds.select(*key).distinct(), key, "left_semi")
-    res = replay(fold_cmds, touched, ["market_id", "lock_id"], _leave_step, _LEAVE_SCHEMA)
-    cols = ["id", "market_id", "lock_id", "date", "type", "note", "manager", "created_at"]
-    untouched = start.join(fold_cmds.select(*key).distinct(), key, "left_anti").select(*cols)
-    lease_cancel_rows = leave_typed.filter(F.col("type") == "lease_cancel").select(*cols)
-    rows = untouched.unionByName(res.filter(F.col("kind") == "row").select(*cols)) \
-        .unionByName(lease_cancel_rows).unionByName(lease_cancel_cmds.select(*cols))
-    traces = res.filter(F.col("kind") == "trace").drop("kind")
+        *[jfield(v, f"$.data.{name}").alias(name) for name in ("note", "manager", "zone", "shop")])
+    c = with_sheet_dates(c, dates={"date": "_d"}).drop("_d")
+    logs, clears = F.col("action") == "logLeave", F.col("action") == "clearLeaveForDate"
+    sets = logs & F.col("type").isin(*LEAVE_TYPES)
+    cancels = logs & F.col("type").isin(*CANCEL_TYPES)
+    ended = c.filter(logs & (F.col("type") == "lease_cancel")).select(
+        _numbered("LV", F.col("ts")).alias("id"), *STALL_DAY, "type", "note", "manager", F.col("ts").alias("created_at"))
+
+    c = c.filter(F.col("date").isNotNull() & (sets | cancels | clears))
+    before = Window.partitionBy(*STALL_DAY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    c = c.withColumn("_run", F.coalesce(F.count_if(cancels | clears).over(before), F.lit(0)))
+    stored = dedupe_leave(leave_typed).select(*STALL_DAY, F.struct("id", "type", "note", "manager", "created_at", "zone", "shop").alias("_stored"))
+    made = F.struct(_numbered("LV", F.col("ts")).alias("id"), "zone", "shop")
+    filled = F.struct("type", "note", "manager", F.col("ts").alias("created_at"))
+    runs = c.groupBy(*STALL_DAY, "_run").agg(
+        F.min_by(F.when(sets, made), F.when(sets, F.col("seq"))).alias("_made"), F.max_by(F.when(sets, filled), F.when(sets, F.col("seq"))).alias("_filled"),
+        F.max(F.when(cancels, F.struct("ts", "manager"))).alias("_cancel"), F.max(cancels | clears).alias("_over"))
+    runs = runs.withColumn("_first", F.col("_run") == 0).join(stored.withColumn("_first", F.lit(True)), [*STALL_DAY, "_first"], "left")
+    runs = runs.filter("_stored is not null or _made is not null")
+    own = {name: F.coalesce(F.col("_stored")[name], F.col("_made")[name]) for name in ("id", "zone", "shop")}
+    last = {name: F.when(F.col("_filled").isNotNull(), F.col("_filled")[name]).otherwise(F.col("_stored")[name]) for name in ("type", "note", "manager", "created_at")}
+
+    untouched = stored.join(c.select(*STALL_DAY).distinct(), STALL_DAY, "left_anti").select(*STALL_DAY, "_stored.*").select(*ROW)
+    left = runs.filter("not _over").select(own["id"].alias("id"), *STALL_DAY, *[value.alias(name) for name, value in last.items()])
+    rows = untouched.unionByName(left).unionByName(leave_typed.filter("type = 'lease_cancel'").select(*ROW)).unionByName(ended)
+    traces = runs.filter("_cancel is not null").select(
+        _numbered("AC", F.col("_cancel.ts")).alias("id"), *STALL_DAY, last["type"].alias("type"), F.lit(None).cast("string").alias("note"),
+        F.col("_cancel.manager").alias("manager"), F.col("_cancel.ts").alias("created_at"), own["zone"].alias("zone"), own["shop"].alias("shop"))
     return rows, traces

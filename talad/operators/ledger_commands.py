@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from talad.functions.charges import RENT_TYPE, charge_code
 from talad.functions.dates import local_month, with_sheet_dates
-from talad.functions.numbers import MONEY, SUM, parse_money
+from talad.functions.numbers import MONEY, SUM, parse_money, parse_money_or_zero
 from talad.functions.payload import jfield
 from talad.functions.text import sheet_trim
 from talad.operators.ordinals import next_ids
-from talad.operators.replay import from_cents, none_if_nan, replay, to_cents
+from talad.operators.folding import fold_in_order
+from talad.operators.replay import from_cents, to_cents
 from talad.sources.requests import commands
 
 PAYMENT_METHODS = ["เงินสด", "โอนเงิน"]  # cash, bank transfer: the only methods the ledger accepts
@@ -27,46 +27,26 @@ def open_lease_balances(leases: DataFrame, charges: DataFrame) -> DataFrame:
         "market_id", "lock_id", "lease_id", to_cents(F.coalesce("_out", F.lit(0))).alias("balance"))
 
 
-def _admit_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-    lease = none_if_nan(s["lease_id"].iloc[0]) if len(s) else None
-    bal = int(s["balance"].iloc[0]) if len(s) else None
-    out = []
-    for r in c.itertuples(index=False):
-        amt = int(r.amount)
-        if amt <= 0:
-            reason = "bad_amount"
-        elif r.method not in PAYMENT_METHODS:
-            reason = "bad_method"
-        elif lease is None:
-            reason = "no_lease"
-        elif amt > bal:
-            reason = "over_balance"
-        else:
-            reason = None
-            bal -= amt
-        out.append((r.seq, r.market_id, r.lock_id, lease, amt, reason is None, reason, bal))
-    return pd.DataFrame(out, columns=["seq", "market_id", "lock_id", "lease_id", "amount", "accepted", "reason",
-                                      "balance_after"])
-
-
 def admit_payments(requests: DataFrame, leases: DataFrame, charges: DataFrame) -> DataFrame:
     """Accept each logged ledger payment only within the balance left by earlier accepted ones."""
-    c = commands(requests, "recordVendorPayment")
     v = F.col("v")
-    c = c.select("seq", "market_id", "json_ok", sheet_trim(jfield(v, "$.data.lock_id")).alias("lock_id"),
-                 to_cents(F.coalesce(parse_money(jfield(v, "$.data.amount")), F.lit(0))).alias("amount"),
-                 jfield(v, "$.data.method").alias("method"))
-    bad = c.filter(~F.col("json_ok")).select(
-        "seq", "market_id", "lock_id", F.lit(None).cast("bigint").alias("lease_id"),
-        F.lit(None).cast("bigint").alias("amount"), F.lit(False).alias("accepted"), F.lit("bad_json").alias("reason"),
-        F.lit(None).cast("bigint").alias("balance_after"))
-    good = c.filter(F.col("json_ok")).drop("json_ok")
-    state = open_lease_balances(leases, charges)
-    schema = ("seq long, market_id long, lock_id string, lease_id long, amount long, accepted boolean, "
-              "reason string, balance_after long")
-    res = replay(good, state, ["market_id", "lock_id"], _admit_step, schema).unionByName(bad)
-    return res.select("seq", "market_id", "lock_id", "lease_id", from_cents(F.col("amount")).alias("amount"),
-                      "accepted", "reason", from_cents(F.col("balance_after"), SUM).alias("balance_after"))
+    c = commands(requests, "recordVendorPayment").select(
+        "seq", "market_id", sheet_trim(jfield(v, "$.data.lock_id")).alias("lock_id"),
+        F.when(F.col("json_ok"), to_cents(parse_money_or_zero(jfield(v, "$.data.amount")))).alias("amount"), jfield(v, "$.data.method").alias("method"))
+    c = c.join(open_lease_balances(leases, charges), ["market_id", "lock_id"], "left")
+    known_method = F.coalesce(F.col("method").isin(*PAYMENT_METHODS), F.lit(False))
+    c = c.withColumn("refused", F.when(F.col("amount").isNull(), "bad_json").when(F.col("amount") <= 0, "bad_amount").when(
+        ~known_method, "bad_method").when(F.col("lease_id").isNull(), "no_lease"))
+
+    def pay(left: Column, payment: Column) -> Column:
+        return F.when(payment["refused"].isNull() & (payment["amount"] <= left), left - payment["amount"]).otherwise(left)
+
+    before = fold_in_order(c.filter("lease_id is not null"), ["market_id", "lock_id"], ["amount", "refused"], F.first("balance"), pay)
+    c = c.join(before, "seq", "left")
+    reason = F.coalesce("refused", F.when(F.col("amount") > F.col("state"), "over_balance"))
+    after = F.when(reason.isNull(), F.col("state") - F.col("amount")).otherwise(F.col("state"))
+    return c.select("seq", "market_id", "lock_id", "lease_id", from_cents(F.col("amount")).alias("amount"), reason.isNull().alias("accepted"),
+                    reason.alias("reason"), from_cents(after, SUM).alias("balance_after"))
 
 
 def reverse_payments(requests: DataFrame, payments: DataFrame, allocations: DataFrame, charges: DataFrame):

@@ -2,121 +2,96 @@
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal, InvalidOperation
-
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from talad.functions.numbers import MONEY, parse_count, parse_money
 from talad.functions.payload import jfield
 from talad.functions.text import sheet_trim
-from talad.operators.ordinals import next_ids
-from talad.operators.replay import from_cents, none_if_nan, replay, to_cents
+from talad.operators.folding import fold_in_order
+from talad.operators.graph import connected_sets
+from talad.operators.ordinals import next_ids, stable
+from talad.operators.replay import none_if_nan, replay
 from talad.sources.requests import commands
-from talad.sources.sheets import live_vendors
-
-# Payload keys of a vendor save and the vendor columns they patch.
-PATCH_FIELDS = {"zone": "zone", "name": "name", "phone": "phone", "product": "product", "type": "type",
-                "dailyRate": "daily_rate", "status": "status", "unpaid_penalty": "unpaid_penalty",
-                "unpaid_other": "unpaid_other"}
-MONEY_FIELDS = {"daily_rate", "unpaid_penalty", "unpaid_other"}
-STATE_COLS = ["zone", "name", "phone", "product", "type", "daily_rate", "status", "unpaid_penalty", "unpaid_other",
-              "created_at", "updated_at"]
-
-
-def _cents(v):
-    if v is None:
-        return None
-    t = str(v).strip().replace(",", "")
-    if t == "":
-        return 0
-    try:
-        return int((Decimal(t) * 100).quantize(Decimal(1)))
-    except (InvalidOperation, ValueError):
-        return None
-
-
-def _patch(old: dict | None, data: dict, ts) -> dict:
-    new = dict(old) if old else {"zone": "", "name": "", "phone": "", "product": "", "type": "regular",
-                                 "daily_rate": 0, "status": "active", "unpaid_penalty": 0, "unpaid_other": 0,
-                                 "created_at": ts, "updated_at": ts}
-    for key, col in PATCH_FIELDS.items():
-        if key in data:
-            val = data[key]
-            if col in MONEY_FIELDS:
-                new[col] = _cents(val)
-            elif col == "status":
-                new[col] = "" if val is None else str(val).strip().lower()
-            else:
-                new[col] = "" if val is None else str(val)
-    new["updated_at"] = ts
-    return new
-
-
-def _guard(old: dict | None, new: dict, data: dict) -> str | None:
-    def debt(row):
-        return (row.get("unpaid_penalty") or 0) > 0 or (row.get("unpaid_other") or 0) > 0
-    if "status" in data and new["status"] == "terminated" and old is not None:
-        if old.get("status") == "unpaid" or debt(old):
-            return "debt_on_terminate"
-    if old is not None and old.get("status") == "unpaid" and new["status"] == "active" and debt(new):
-        return "debt_on_activate"
-    return None
-
-
-_SAVE_SCHEMA = ("kind string, seq long, market_id long, lock_id string, old_status string, new_status string, "
-                "allowed boolean, reason string, zone string, name string, phone string, product string, type string, "
-                "daily_rate long, status string, unpaid_penalty long, unpaid_other long, created_at timestamp, "
-                "updated_at timestamp")
-
-
-def _save_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-    market, lock = c["market_id"].iloc[0], c["lock_id"].iloc[0]
-    cur = None
-    if len(s):
-        cur = {k: none_if_nan(s[k].iloc[0]) for k in STATE_COLS}
-    out = []
-    for r in c.itertuples(index=False):
-        try:
-            data = json.loads(r.data) if r.data else {}
-        except ValueError:
-            data = {}
-        if not isinstance(data, dict):
-            data = {}
-        new = _patch(cur, data, r.ts)
-        reason = _guard(cur, new, data)
-        out.append({"kind": "cmd", "seq": r.seq, "market_id": market, "lock_id": lock,
-                    "old_status": cur.get("status") if cur else None, "new_status": new["status"],
-                    "allowed": reason is None, "reason": reason})
-        if reason is None:
-            cur = new
-    if cur is not None:
-        out.append({"kind": "state", "market_id": market, "lock_id": lock, **cur})
-    cols = [f.split(" ")[0] for f in _SAVE_SCHEMA.split(", ")]
-    return pd.DataFrame(out, columns=cols)
+from talad.sources.sheets import live_vendors, parse_elec_special
+
+STALL = ["market_id", "lock_id"]
+
+
+def _saved_fields(data: Column) -> dict[str, Column]:
+    """The vendor columns that a save can change, typed from its map of texts."""
+
+    def text(key: str) -> Column:
+        return F.coalesce(data[key], F.lit(""))
+
+    def money(key: str) -> Column:
+        return F.when(sheet_trim(text(key)) == "", F.lit(0).cast(MONEY)).otherwise(parse_money(data[key]))
+
+    fields = {name: text(name) for name in ("zone", "name", "phone", "line", "product", "type", "unpaid_other_label")}
+    fields |= {"status": F.lower(sheet_trim(text("status"))), "daily_rate": money("dailyRate")}
+    fields |= {name: money(name) for name in ("unpaid_penalty", "unpaid_other")}
+    fields |= {name: parse_count(text(name)) for name in ("elec_bulb", "elec_fan", "elec_small", "elec_large")}
+    return fields | {"elec_special": parse_elec_special(text("elec_special"))[0]}
 
 
 def apply_vendor_saves(vendors: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replay saveVendor and registerVendorAccount per stall: ``(guard_results, vendor_table)``."""
-    c = commands(requests, "saveVendor", "registerVendorAccount")
-    c = c.select("seq", "json_ok", "market_id", "ts", sheet_trim(jfield(F.col("v"), "$.data.lock")).alias("lock_id"),
-                 jfield(F.col("v"), "$.data").alias("data"))
-    usable = F.col("json_ok") & F.coalesce(F.col("lock_id") != "", F.lit(False))
-    unusable = c.filter(~F.coalesce(usable, F.lit(False))).select(
-        "seq", "market_id", "lock_id", F.lit(None).cast("string").alias("old_status"),
-        F.lit(None).cast("string").alias("new_status"), F.lit(False).alias("allowed"), F.lit("bad_request").alias("reason"))
-    c = c.filter(usable).drop("json_ok")
-    st = vendors.select("market_id", "lock_id", *[to_cents(F.col(x)).alias(x) if x in ("daily_rate", "unpaid_penalty", "unpaid_other")
-                                                 else F.col(x) for x in STATE_COLS])
-    res = replay(c, st, ["market_id", "lock_id"], _save_step, _SAVE_SCHEMA)
-    guard = res.filter(F.col("kind") == "cmd").select("seq", "market_id", "lock_id", "old_status", "new_status",
-                                                      "allowed", "reason").unionByName(unusable)
-    new_state = res.filter(F.col("kind") == "state").select(
-        "market_id", "lock_id", *[from_cents(F.col(x)).alias(x) if x in ("daily_rate", "unpaid_penalty", "unpaid_other")
-                                  else F.col(x) for x in STATE_COLS])
-    untouched = vendors.join(c.select("market_id", "lock_id").distinct(), ["market_id", "lock_id"], "left_anti") \
-        .select("market_id", "lock_id", *STATE_COLS)
-    return guard, untouched.unionByName(new_state)
+    """Apply saveVendor and registerVendorAccount in ``seq`` order: ``(guard_results, vendor_table)``.
+
+    A field that a save gives replaces the stored one, even if it is empty; others stay. No save ends the tenancy of a vendor in debt, or
+    makes an unpaid one active while debt is left. Whether a save is allowed depends on the status and debt that earlier
+    ones left, so those three are folded in order; every other field is simply the last one given by an allowed save.
+    """
+    data = jfield(F.col("v"), "$.data", "map<string,string>")
+    c = commands(requests, "saveVendor", "registerVendorAccount").select(
+        "seq", "market_id", "ts", F.when(F.col("json_ok"), F.nullif(sheet_trim(data["lock"]), F.lit(""))).alias("lock_id"), data.alias("data"))
+    fields = _saved_fields(F.col("data"))
+    given = {name: F.map_contains_key("data", "dailyRate" if name == "daily_rate" else name) for name in fields}
+    c = c.withColumns({f"_{name}": F.when(given[name], F.struct(value.alias("value"))) for name, value in fields.items()})
+
+    guarded = ["status", "unpaid_penalty", "unpaid_other"]
+    state = f"struct<exists:boolean,status:string,unpaid_penalty:{MONEY},unpaid_other:{MONEY}>"
+    stored = vendors.select(*STALL, F.struct(F.lit(True), *guarded).cast(state).alias("_old"))
+    nobody = F.struct(F.lit(False), F.lit("active"), F.lit(0), F.lit(0)).cast(state)
+    usable = c.filter("lock_id is not null").join(stored, STALL, "left")
+
+    def patched(old: Column, save: Column) -> dict[str, Column]:
+        return {name: F.when(save[f"_{name}"].isNotNull(), save[f"_{name}"]["value"]).otherwise(old[name]) for name in guarded}
+
+    def refusal(old: Column, save: Column) -> Column:
+        def owes(row: dict[str, Column] | Column) -> Column:
+            return F.coalesce(row["unpaid_penalty"] > 0, F.lit(False)) | F.coalesce(row["unpaid_other"] > 0, F.lit(False))
+
+        new, unpaid = patched(old, save), F.coalesce(old["status"] == "unpaid", F.lit(False))
+        ends = save["_status"].isNotNull() & (new["status"] == "terminated")
+        return F.when(old["exists"] & ends & (unpaid | owes(old)), "debt_on_terminate").when(
+            old["exists"] & unpaid & (new["status"] == "active") & owes(new), "debt_on_activate")
+
+    def save_(old: Column, save: Column) -> Column:
+        new = F.struct(F.lit(True), *patched(old, save).values()).cast(state)
+        return F.when(refusal(old, save).isNull(), new).otherwise(old)
+
+    found = stable(fold_in_order(usable, STALL, [f"_{name}" for name in guarded], F.coalesce(F.first("_old"), nobody), save_))
+    c = c.join(found, "seq", "left")
+    save = F.struct(*[f"_{name}" for name in guarded])
+    reason = F.when(F.col("lock_id").isNull(), "bad_request").otherwise(refusal(F.col("state"), save))
+    c = c.withColumns({"reason": reason, "new_status": F.when(F.col("lock_id").isNotNull(), patched(F.col("state"), save)["status"])})
+    guard = c.select("seq", *STALL, F.when(F.col("state.exists"), F.col("state.status")).alias("old_status"), "new_status",
+                     F.col("reason").isNull().alias("allowed"), "reason")
+
+    last = [F.max_by(f"_{name}", F.when(given[name], F.col("seq"))).alias(f"_{name}") for name in fields]
+    saves = c.filter("reason is null").groupBy(*STALL).agg(F.max_by("ts", "seq").alias("_last"), F.min_by("ts", "seq").alias("_first"), *last)
+    after = vendors.withColumn("_stored", F.lit(True)).join(saves, STALL, "full_outer")
+    new_vendor = {"type": F.lit("regular"), "status": F.lit("active")} | {name: F.lit(0) for name in fields if name.startswith(("daily", "unpaid_p", "elec_"))}
+    new_vendor |= {"unpaid_other": F.lit(0), "elec_special": F.array()}
+
+    def value(name: str) -> Column:
+        default = new_vendor.get(name, F.lit("")).cast(vendors.schema[name].dataType)
+        kept = F.when(F.col("_stored"), F.col(name)).otherwise(default)
+        return F.when(F.col(f"_{name}").isNotNull(), F.col(f"_{name}")["value"]).otherwise(kept).cast(vendors.schema[name].dataType)
+
+    after = after.withColumns({name: value(name) for name in fields if name in vendors.columns} | {
+        "created_at": F.when(F.col("_stored"), F.col("created_at")).otherwise(F.col("_first")), "updated_at": F.coalesce("_last", "updated_at")})
+    return guard, after.select(*vendors.columns)
 
 
 def delete_vendors(vendors: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -171,19 +146,23 @@ def _move_step(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
 def move_vendors(vendors: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Copy a vendor to an empty or terminated stall and terminate the source; debtors are refused.
 
-    Returns ``(results, vendors)``.
-
-    Moves can chain, so one market's moves are replayed together; the state
-    sent along holds only the stalls that the moves name.
+    Returns ``(results, vendors)``. Moves can chain, so those that share stalls are replayed together, and only those: a group
+    is a connected set of stalls, however many moves a market has.
     """
     c = commands(requests, "moveVendorLock").select(
         "seq", "market_id", sheet_trim(jfield(F.col("v"), "$.data.from")).alias("from_lock"),
         sheet_trim(jfield(F.col("v"), "$.data.to")).alias("to_lock"))
     named = c.select("market_id", F.col("from_lock").alias("lock_id")).unionByName(
         c.select("market_id", F.col("to_lock").alias("lock_id"))).distinct()
-    st = vendors.join(named, ["market_id", "lock_id"], "left_semi").select(
-        "market_id", "lock_id", "status", "unpaid_penalty", "unpaid_other")
-    moves = replay(c, st, ["market_id"], _move_step, _MOVE_SCHEMA)
+    st = vendors.join(named, STALL, "left_semi").select(*STALL, "status", "unpaid_penalty", "unpaid_other")
+
+    def stall(lock: str) -> Column:
+        return F.concat_ws(" ", "market_id", lock)
+
+    sets = connected_sets(c.select(stall("from_lock").alias("a"), stall("to_lock").alias("b"))).withColumnRenamed("root", "stalls")
+    c = c.withColumn("node", stall("from_lock")).join(sets, "node").drop("node")
+    st = st.withColumn("node", stall("lock_id")).join(sets.select("node", F.concat("stalls").alias("stalls")), "node").drop("node")
+    moves = stable(replay(c, st, ["market_id", "stalls"], _move_step, _MOVE_SCHEMA))
     results = moves.filter("seq is not null").drop("vendor_lock", "status")
     now = moves.filter("seq is null").select("market_id", "vendor_lock", F.col("to_lock").alias("lock_id"), "status")
     moved = vendors.withColumnRenamed("lock_id", "vendor_lock").drop("status").join(now, ["market_id", "vendor_lock"])

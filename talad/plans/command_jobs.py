@@ -55,8 +55,9 @@ def _vendors(spark, base_dir):
 
 
 def upsert_vendors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    _, table = vendors_ops.apply_vendor_saves(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
-    table = write_tables(spark, {"vendors": table}, out_dir)["vendors"]
+    """Apply vendor saves; writes the vendor table and the saves that were refused, and returns the main columns."""
+    guard, table = vendors_ops.apply_vendor_saves(_vendors(spark, base_dir), _t(spark, base_dir, "api_requests"))
+    table = write_tables(spark, {"vendors": table, "rejects": guard.filter("not allowed").select("seq", "reason")}, out_dir)["vendors"]
     return table.select("market_id", "lock_id", "zone", "name", "phone", "product", "type", "daily_rate", "status",
                         "created_at", "updated_at")
 
@@ -134,7 +135,7 @@ def audit_access(spark: SparkSession, base_dir: str) -> DataFrame:
 def cancel_queue_entries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cancel queue entries; writes the results and the queue and bookings tables."""
     results, queue, bookings = stall_days.cancel_queue_entries(
-        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir), bookings_typed(spark, base_dir))
+        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir, "cancel_reason"), bookings_typed(spark, base_dir))
     tables = {"results": results, "floating_queue": queue, "daily_bookings": bookings}
     return write_tables(spark, tables, out_dir)["results"]
 
@@ -142,7 +143,7 @@ def cancel_queue_entries(spark: SparkSession, base_dir: str, out_dir: str | None
 def sell_queue_entries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sell queue entries; writes the results and the queue and bookings tables."""
     results, queue, bookings = stall_days.sell_queue_entries(
-        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir), bookings_typed(spark, base_dir))
+        _t(spark, base_dir, "api_requests"), queue_typed(spark, base_dir, "product", "method"), bookings_typed(spark, base_dir))
     tables = {"results": results, "floating_queue": queue, "daily_bookings": bookings}
     return write_tables(spark, tables, out_dir)["results"]
 

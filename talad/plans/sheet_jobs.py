@@ -41,8 +41,9 @@ def leave_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_leave_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes and returns the typed rows."""
-    return write_tables(spark, {"leave_log": leave_typed(spark, base_dir)}, out_dir)["leave_log"]
+    """Writes and returns the typed rows; also writes those without a readable date as ``quarantine``."""
+    typed, quarantine = sheets.load_leave_sheet(read_table(spark, base_dir, "leave_log"))
+    return write_tables(spark, {"leave_log": typed, "quarantine": quarantine}, out_dir)["leave_log"]
 
 
 def bookings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,12 +52,13 @@ def bookings_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_booking_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes and returns the typed rows."""
-    return write_tables(spark, {"daily_bookings": bookings_typed(spark, base_dir)}, out_dir)["daily_bookings"]
+    """Writes and returns the typed rows; also writes those without a readable date or price as ``quarantine``."""
+    typed, quarantine = sheets.load_booking_sheet(read_table(spark, base_dir, "daily_bookings"))
+    return write_tables(spark, {"daily_bookings": typed, "quarantine": quarantine}, out_dir)["daily_bookings"]
 
 
-def queue_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sheets.load_queue_sheet(read_table(spark, base_dir, "floating_queue"))
+def queue_typed(spark: SparkSession, base_dir: str, *as_stored: str) -> DataFrame:
+    return sheets.load_queue_sheet(read_table(spark, base_dir, "floating_queue"), *as_stored)
 
 
 def load_queue_sheet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,8 +76,12 @@ def load_activity_sheet(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def parse_api_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes and returns the typed rows."""
-    return write_tables(spark, {"commands": rq.parse_api_requests(read_table(spark, base_dir, "api_requests"))}, out_dir)["commands"]
+    """Writes and returns the typed requests; also writes ``commands``, a folder per action, and ``rejects`` with their reasons."""
+    folder = out_dir or new_folder(spark)
+    typed = write_tables(spark, {"requests": rq.parse_api_requests(read_table(spark, base_dir, "api_requests"))}, folder)["requests"]
+    typed.filter("ok").hint("rebalance", "action").write.partitionBy("action").parquet(f"{folder}/commands.parquet")
+    write_tables(spark, {"rejects": typed.filter("not ok").select("seq", "reason")}, folder)
+    return typed
 
 
 def clean_dates(spark: SparkSession, base_dir: str) -> DataFrame:
