@@ -66,13 +66,28 @@ class Parse:
         return mix(sum(self.word[places + o].astype(np.uint64) * f for o, f in zip(_words_at(self.size), FACTORS, strict=False)))
 
     def suffix_order(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places sorted by the text that begins there, to `size` bytes, and where in that order a new string begins."""
-        words = [self.word[places + o].astype(np.uint64) for o in _words_at(self.size)]
-        order = np.lexsort(words[::-1])
-        new = np.zeros(len(order), bool)
-        new[:1] = True
-        for word in words:
-            new[1:] |= word[order][1:] != word[order][:-1]
+        """The places sorted by the text that begins there, to `size` bytes, and where in that order a new string begins.
+
+        Sorts by the first 8 bytes, then takes up the next ones only where strings that are equal so far go on differently.
+        """
+        first = self.word[places].astype(np.uint64)
+        order = np.argsort(first)
+        first = first[order]
+        new = np.concatenate([[True], first[1:] != first[:-1]])[: len(order)]
+        for offset in _words_at(self.size)[1:]:
+            tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+            if not len(tied):
+                break
+            group = np.cumsum(new[tied])
+            word = self.word[places[order[tied]] + offset].astype(np.uint64)
+            differs = (word[1:] != word[:-1]) & (group[1:] == group[:-1])
+            mixed = np.zeros(group[-1] + 1, bool)
+            mixed[group[1:][differs]] = True
+            chosen = mixed[group]
+            tied, group, word = tied[chosen], group[chosen], word[chosen]
+            by = np.lexsort((word, group))
+            order[tied], word = order[tied[by]], word[by]
+            new[tied[1:]] |= word[1:] != word[:-1]
         return order, np.flatnonzero(new)
 
     def triggers(self) -> tuple[np.ndarray, np.ndarray]:
