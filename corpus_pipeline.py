@@ -12,7 +12,8 @@ from talad.llm.durable import written
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. A missing text is judged as an empty one."""
     model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where(F.col("score") >= jobs.GOOD_QUALITY).select(docs.columns)
+    name = "_".join(["quality", *docs.columns])  # no column of the documents has this name
+    return quality.score_quality(docs, model, name).where(F.col(name) >= jobs.GOOD_QUALITY).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +27,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in texts by its kind."""
-    hidden = private_data.redact(private_data.find_private_data(docs))
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace personal data in texts by its kind; a column n_chars follows the new text."""
+    hidden = private_data.redact(private_data.find_private_data(docs.select("text", F.struct("*").alias("row"))))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return hidden.select(*[new.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

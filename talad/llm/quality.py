@@ -69,9 +69,12 @@ def line_features(texts: pa.Array | list[bytes]) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class QualityModel:
-    """Line labeller and the scale that turns the share of good text into the chance of a good label."""
+    """Line labeller and the scale that turns the share of good text into the chance of a good label.
 
-    chain: LinearChain
+    Without a labeller nothing speaks against any text, and all score 1.
+    """
+
+    chain: LinearChain | None
     slope: float = 1.0
     shift: float = 0.0
 
@@ -83,6 +86,8 @@ class QualityModel:
         return np.add.reduceat(good * size, first) / np.add.reduceat(size, first)
 
     def scores(self, texts: pa.Array | list[bytes]) -> np.ndarray:
+        if self.chain is None:
+            return np.ones(len(texts))
         share = self.good_share(texts)
         return 1 / (1 + np.exp(-np.clip(self.slope * share + self.shift, -30, 30)))
 
@@ -101,10 +106,10 @@ def train(texts: list[bytes], labels: list[int], rounds: int = 2) -> QualityMode
     """Learn from texts labelled 1 (good) or 0.
 
     Only documents are labelled, so the lines of a bad document start as bad; after each fit, those that the model
-    takes for good become good, but for the document's worst line.
+    takes for good become good, but for the document's worst line. Without texts there is nothing to learn, and the model accepts all.
     """
     if not texts:
-        raise ValueError("no labelled texts to learn from")
+        return QualityModel(None)
     label = np.array(labels)
     features, size, counts = line_features(texts)
     first = np.cumsum(counts) - counts
@@ -137,17 +142,17 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000,
     return train([r["text"].encode() for r in rows], [r["label"] for r in rows])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, 0 to 1, to every row of `docs`, from its whole `text` alone.
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """Add column `name`, 0 to 1, to every row of `docs`, from its whole `text` alone.
 
-    A null text counts as empty, which is one empty line. All columns are kept; a column named score is replaced.
+    A null text counts as empty, which is one empty line. All columns are kept, but for one of that name, which is replaced.
     """
-    kept = docs.drop("score")
+    kept = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 scores = pa.array(model.scores(part.column("text")), pa.float64())
-                yield pa.record_batch([*part.columns, scores], names=[*part.schema.names, "score"])
+                yield pa.record_batch([*part.columns, scores], names=[*part.schema.names, name])
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField("score", T.DoubleType())]))
+    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(name, T.DoubleType())]))

@@ -6,6 +6,8 @@ document says. Only column functions are used.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,3 +71,33 @@ def likeness(left: Column, right: Column, at_least: float = 0.0) -> Column:
 def add_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add every whole text's fingerprint as column `name`; equal texts have equal fingerprints."""
     return docs.withColumn(name, fingerprint(F.col(text_column)))
+
+
+def text_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per fingerprint: class_id (the smallest id that has it; null if none has an id), fingerprint, members."""
+    found = add_fingerprint(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    return found.groupBy("fingerprint").agg(F.min("id").alias("class_id"), F.count("*").alias("members"))
+
+
+def similar_classes(classes: DataFrame, at_least: float = 0.8) -> DataFrame:
+    """All pairs of fingerprints with a Jaccard likeness of `at_least`: left, right (the fingerprints), likeness.
+
+    Takes the rows of `text_classes`, so copies are compared once. Sets are partitioned by length so that similar ones lie in the same or in
+    neighbouring partitions. Similar sets share one of their rarest chains, as they differ in too few to miss them all, so
+    only those few chains are join keys, and no common chain ever brings sets together. Pairs whose lengths differ too much are
+    dropped before the sets are compared. Every pair is found; an empty table gives none.
+    """
+    size = F.length("fingerprint") / 8
+    prints = classes.select("fingerprint", size.alias("size"), F.explode(chain_set(F.col("fingerprint"))).alias("chain"))
+    rarity = prints.groupBy("chain").agg(F.count("*").alias("sets"))
+    chains = prints.join(rarity, "chain").groupBy("fingerprint", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "chain"))).alias("chains"))
+    # Rounding must not make a key too few or move a length over two borders.
+    least = at_least - 1e-9
+    few = (F.col("size") - F.ceil(F.col("size") * least) + 1).cast("int")
+    part = F.floor(F.log("size") / -math.log(least * 0.999)) if least < 1 else F.col("size").cast("long")
+    keys = chains.select("fingerprint", "size", part.alias("part"), F.explode(F.slice("chains", F.lit(1), few)).alias("key"))
+    small = keys.select(F.col("fingerprint").alias("left"), F.col("size").alias("left_size"), "key.chain", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    large = keys.select(F.col("fingerprint").alias("right"), F.col("size").alias("right_size"), "key.chain", "part")
+    ordered = F.struct("left_size", "left") < F.struct("right_size", "right")
+    pairs = small.join(large, ["chain", "part"]).where(ordered & (F.col("left_size") >= F.col("right_size") * least)).select("left", "right").distinct()
+    return pairs.withColumn("likeness", likeness(F.col("left"), F.col("right"), least)).where(F.col("likeness") >= least)
