@@ -1,30 +1,42 @@
-"""Perplexity under a bigram model with interpolated modified Kneser-Ney smoothing.
+"""Perplexity under an n-gram model with interpolated modified Kneser-Ney smoothing, of trigrams unless told otherwise.
 
-Counts are gathered over the whole corpus in shards of hashed n-grams. Each group of documents gets back the part of the
-model that its texts need, as sorted hash arrays that the worker maps from disk, so no process ever holds the model.
+Texts are parsed once, into groups of numbered words. Counts are gathered over the whole corpus in shards of hashed
+n-grams, from the longest n-grams down to words. Each group gets back the part of the model that its texts need, as sorted
+hash arrays that the worker maps from disk, so no process ever holds the model.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talad.llm.shards import BLOCK, answer, answers, blocks, deal, runs_of
+from talad.llm.arrow_text import text_slices
+from talad.llm.shards import BLOCK, answers, blocks, pack_array, runs_of, unpack_array
 from talad.llm.words import BASE, mix, word_hashes
 
 #: Stand for the start of a text, which is never counted as a token, and for its end, which is.
 BEGIN, END = mix(np.array([1, 2], np.uint64))
 BASE_PRIOR = 0.1
+ORDER = 3
 GROUP_BYTES = 12 << 20
-PAIR = np.dtype([("count", "<u4"), ("groups", "<u4")])
-#: Of a word: its count; different words before it; how often it is followed; words after it seen once, twice, more often.
-WORD = np.dtype([(n, "<f4") for n in ("count_high", "count", "before", "after1", "after2", "after3")])
-COUNT_UNIT = 1 << 20
+GROUPS_A_PART = 1 << 11
+#: N-grams are told apart by this many bits more than the corpus's bytes need: one in a million meets another's counts.
+SPARE_BITS = 20
+GROUP = "grp int, doc_id array<long>, train array<boolean>, counts array<long>, vocabulary binary, codes binary"
+
+#: Of the longest n-grams: how often they were seen. One of the groups that hold an n-gram owns it and speaks for it.
+LONGEST = [("seen", "<u8"), ("owned", "u1")]
+#: Of shorter ones, `seen` counts the different words before them; `total` is what the n-grams one word longer that begin
+#: with this one were seen, and `after` how many of those were seen once, twice and more often.
+SHORTER = [*LONGEST, *((name, "<u8") for name in ("total", "after1", "after2", "after3"))]
+WORD = [*SHORTER, ("count", "<u8")]
 
 
 class HashArray:
@@ -32,101 +44,145 @@ class HashArray:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.file = tempfile.TemporaryFile()
-        self.parts = []
-        for array in (keys, values):
-            if not len(array):
-                self.parts.append(array)
-                continue
-            start = self.file.seek(0, 2)
-            self.file.write(array.tobytes())
-            self.file.flush()
-            self.parts.append(np.memmap(self.file, array.dtype, "r", start, array.shape))
+        self.keys, self.values = self._mapped(keys), self._mapped(values)
+
+    def _mapped(self, array: np.ndarray) -> np.ndarray:
+        if not len(array):
+            return array
+        start = self.file.seek(0, 2)
+        self.file.write(array.tobytes())
+        self.file.flush()
+        return np.memmap(self.file, array.dtype, "r", start, array.shape)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Values of keys that are all in the array."""
-        return self.parts[1][np.searchsorted(self.parts[0], keys)]
+        """Places of keys that are all in the array; asked in order, which walks the file once."""
+        order = np.argsort(keys)
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.searchsorted(self.keys, keys[order])
+        return place
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn consecutive documents (doc_id, text, train) into one row for about GROUP_BYTES of text."""
+    first, number, kept, size = TaskContext.get().partitionId() * GROUPS_A_PART, 0, [], 0
+
+    def packed() -> pa.RecordBatch:
+        if number == GROUPS_A_PART:
+            raise ValueError("too much text in one partition: repartition the documents")
+        words, place, times = np.unique(np.concatenate([k[2] for k in kept]), return_inverse=True, return_counts=True)
+        common = np.lexsort((words, -np.frexp(times)[1]))  # frequent words get small numbers, and hashes stay in runs
+        codes = np.empty(len(words), np.uint32)
+        codes[common] = np.arange(len(words), dtype=np.uint32)
+        values = [first + number, *(np.concatenate([k[i] for k in kept]) for i in (0, 1, 3))]
+        values += [pack_array(np.diff(words[common], prepend=np.uint64(0))), pack_array(codes[place])]
+        types = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+        names = [field.split()[0] for field in GROUP.split(", ")]
+        return pa.record_batch([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
+
+    for batch in batches:
+        for piece in text_slices(batch, "text"):
+            words, _, _, counts = word_hashes(piece.column("text"))
+            ids = np.array(piece.column("doc_id").to_pylist(), object)  # ids may be null
+            kept.append((ids, piece.column("train").to_numpy(zero_copy_only=False), words, counts))
+            size += pc.sum(pc.binary_length(piece.column("text"))).as_py() or 0
+            if size >= GROUP_BYTES:
+                yield packed()
+                number, kept, size = number + 1, [], 0
+    if kept:
+        yield packed()
 
 
 class Tokens:
-    """Hashed words of a group's documents, each text closed by an end token."""
+    """Hashed words of a group's documents, each text closed by an end token, and their n-grams."""
 
-    def __init__(self, table: pa.Table):
-        words, _, _, counts = word_hashes(table.column("text").combine_chunks())
-        self.counts = counts + 1
+    def __init__(self, group: pa.Table, key_bits: int):
+        row = group.to_pylist()[0]
+        self.group, self.doc_id = row["grp"], row["doc_id"]
+        self.kept_bits = np.uint64((1 << 64) - (1 << (64 - key_bits)))
+        self.counts = np.array(row["counts"], np.int64) + 1
         self.last = np.cumsum(self.counts) - 1
-        self.word = np.empty(len(words) + len(counts), np.uint64)
+        self.first = self.last + 1 - self.counts
+        self.word = np.full(self.counts.sum(), END, np.uint64)
         inner = np.ones(len(self.word), bool)
         inner[self.last] = False
-        self.word[inner], self.word[self.last] = words, END
-        self.before = np.concatenate([[BEGIN], self.word[:-1]]).astype(np.uint64)
-        self.before[self.last[:-1] + 1] = BEGIN
-        self.pair = mix(self.before * np.uint64(BASE) + self.word)
-        self.train = np.repeat(table.column("train").to_numpy(), self.counts)
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs with their training counts, and 1 for this group if there are any."""
-        order, starts = runs_of(self.pair)
-        out = np.zeros(len(starts), PAIR)
-        if len(starts):
-            out["count"] = np.add.reduceat(self.train[order].astype(np.int64), starts)
-        out["groups"] = out["count"] > 0
-        return self.pair[order][starts], out
-
-    def words(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct words with what this group adds to their statistics; `pairs` answers `pairs()`.
-
-        A pair that several groups saw in training is one pair of the corpus: each group adds its share of it.
+        self.word[inner] = np.cumsum(unpack_array(row["vocabulary"], np.uint64))[unpack_array(row["codes"], np.uint32)]
+        self.train = np.repeat(np.array(row["train"], bool), self.counts)
+
+    def before(self, grams: np.ndarray) -> np.ndarray:
+        """For each token the n-gram that ends just before it; `grams` closes with the one before a text."""
+        found = np.concatenate([grams[-1:], grams[:-2]])
+        found[self.first] = grams[-1]
+        return found
+
+    def grams(self, length: int) -> np.ndarray:
+        """For each token the hash of the `length` tokens that end with it, then the hash of as many text starts."""
+        words = np.append(self.word, BEGIN)
+        found = words
+        for _ in range(length - 1):
+            found = mix(np.append(self.before(found), found[-1]) * np.uint64(BASE) + words) & self.kept_bits
+        return found
+
+    def longest(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct n-grams of the model's full length with their training counts."""
+        grams = self.grams(order)
+        ranks, starts = runs_of(grams)
+        out = np.zeros(len(starts), LONGEST)
+        out["seen"] = np.add.reduceat(np.append(self.train, False)[ranks].astype(np.int64), starts)
+        return grams[ranks][starts], out
+
+    def shorter(self, length: int, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct n-grams with what this group adds to their statistics.
+
+        `longer` answers for the distinct n-grams one word longer; the group speaks for those that it owns.
         """
-        order, starts = runs_of(self.pair)
-        seen = order[starts]
-        trained = np.add.reduceat(self.train[order].astype(np.int64), starts) > 0 if len(starts) else starts > 0
-        seen, pairs = seen[trained], pairs[trained]
-        share = 1.0 / pairs["groups"]
-        known, place = np.unique(np.concatenate([self.word, [BEGIN]]), return_inverse=True)
-        out = np.zeros(len(known), WORD)
-        count = np.bincount(place[:-1][self.train], minlength=len(known))
-        out["count_high"], out["count"] = np.divmod(count, COUNT_UNIT)
-        out["before"] = np.bincount(place[seen], share, len(known))
-        context = np.searchsorted(known, self.before[seen])
-        for name, chosen in (("after1", pairs["count"] == 1), ("after2", pairs["count"] == 2), ("after3", pairs["count"] > 2)):
-            out[name] = np.bincount(context[chosen], share[chosen], len(known))
-        begun = np.searchsorted(known, BEGIN)
-        out["count_high"][begun], out["count"][begun] = np.divmod(self.train[self.last].sum(), COUNT_UNIT)
-        return known, out
-
-
-def _merge_pairs(sent: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(starts), PAIR)
-    for name in PAIR.names if len(starts) else ():
-        out[name] = np.add.reduceat(sent[name].astype(np.int64), starts)
-    return out
-
-
-def _tally_pairs(pairs: np.ndarray) -> list[float]:
-    """Pairs seen once, twice, three and four times, and all seen pairs."""
-    return [float((pairs["count"] == n).sum()) for n in (1, 2, 3, 4)] + [float((pairs["count"] > 0).sum())]
-
-
-def _merge_words(sent: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(starts), WORD)
-    if len(starts):
-        sums = {name: np.rint(np.add.reduceat(sent[name].astype(np.float64), starts)) for name in WORD.names}
-        more, sums["count"] = np.divmod(sums["count"], COUNT_UNIT)
-        sums["count_high"] += more
-        for name, values in sums.items():
-            out[name] = values
-    return out
-
-
-def _count(words: np.ndarray) -> np.ndarray:
-    """Exact counts, which are kept in two parts."""
-    return words["count_high"].astype(np.float64) * COUNT_UNIT + words["count"]
-
-
-def _tally_words(words: np.ndarray) -> list[float]:
-    """Words after one, two, three and four different words; seen words; their tokens. The start is no word."""
-    real = words[words["before"] > 0]
-    return [float((real["before"] == n).sum()) for n in (1, 2, 3, 4)] + [float(len(real)), float(_count(real).sum())]
+        ranks, starts = runs_of(self.grams(length + 1))
+        check_answers(longer, starts)
+        spoken = (longer["owned"] > 0) & (longer["seen"] > 0)
+        place, seen = ranks[starts][spoken], longer["seen"][spoken]
+        grams = self.grams(length)
+        keys = np.unique(grams)
+        out = np.zeros(len(keys), SHORTER if length > 1 else WORD)
+        out["seen"] = np.bincount(np.searchsorted(keys, grams[place]), minlength=len(keys))
+        context = np.searchsorted(keys, self.before(grams)[place])
+        out["total"] = np.bincount(context, seen, len(keys))
+        for name, chosen in (("after1", seen == 1), ("after2", seen == 2), ("after3", seen > 2)):
+            out[name] = np.bincount(context[chosen], minlength=len(keys))
+        if length == 1:
+            out["count"] = np.bincount(np.searchsorted(keys, self.word[self.train]), minlength=len(keys))
+        return keys, out
+
+
+def check_answers(found: np.ndarray, keys: np.ndarray) -> None:
+    """A lost task that reads other documents again than it did at first must not get their counts."""
+    if len(found) != len(keys):
+        raise RuntimeError("documents came in another order when they were read again: write them to files first")
+
+
+def merge(asked: DataFrame, kind: list[tuple[str, str]]) -> DataFrame:
+    """Sum what all groups sent for each n-gram; every group gets the sums of those that it sent.
+
+    The first of an n-gram's groups owns it. `tally` holds how many n-grams of the shard were seen once, twice, three and
+    four times and at all, and the sums of what was seen and of the words' counts.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("grp")  # the same owner if the task runs again
+        parts = [unpack_array(k.as_py(), np.uint64) for k in table.column("keys")]
+        sent = np.concatenate([unpack_array(d.as_py(), kind) for d in table.column("data")])
+        order, starts = runs_of(np.concatenate(parts))
+        sums = np.zeros(len(starts), kind)
+        for name in sums.dtype.names if len(starts) else ():
+            sums[name] = np.add.reduceat(sent[name][order], starts)
+        sent[order] = np.repeat(sums, np.diff(np.append(starts, len(order))))
+        sent["owned"][order[starts]] = 1
+        seen = sums["seen"]
+        tally = [*((seen == n).sum() for n in (1, 2, 3, 4)), (seen > 0).sum(), seen.sum()]
+        tally.append(sums["count"].sum() if "count" in sums.dtype.names else 0)
+        found = pa.array([pack_array(f) for f in np.split(sent, np.cumsum([len(p) for p in parts])[:-1])], pa.binary())
+        tallies = pa.array([[float(t) for t in tally]] * len(parts), pa.list_(pa.float64()))
+        return pa.table([table.column("shard"), table.column("grp"), found, tallies], names=["shard", "grp", "data", "tally"])
+
+    return asked.groupBy("shard").applyInArrow(run, "shard int, grp int, data binary, tally array<double>")
 
 
 def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
@@ -136,70 +192,78 @@ def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
     return np.array([0.0, *(min(max(d, 0.1), k - 0.1) for k, d in enumerate(raw, 1))])
 
 
-def score_documents(docs: DataFrame, train: str) -> DataFrame:
+def score_documents(docs: DataFrame, train: str, order: int = ORDER) -> DataFrame:
     """Score every whole text by a model of the texts for which the SQL condition `train` holds.
 
     Takes doc_id and text; returns doc_id, n_tokens, n_known (seen in training), train_tokens, base_score (a smoothed word
-    frequency model), score, both log10 probabilities of the text, and perplexity. A-Z are lower-cased, words are split at
-    ASCII white space and each text ends with a token of its own. A null text counts as empty. With nothing to learn from,
-    every token is unknown. Repeated rows are counted and scored one by one.
+    frequency model), score, both log10 probabilities of the text, and perplexity. `order`, 2 or more, is the length of the
+    longest n-grams. A-Z are lower-cased, words are split at ASCII white space and each text ends with a token of its own.
+    A null text counts as empty. With nothing to learn from, every token is unknown. Repeated rows are counted and scored
+    one by one. Documents should be read from files, which give the same rows to a task that runs again.
     """
-    dealt, groups = deal(docs, GROUP_BYTES)
-    by_group = dealt.withColumn("train", F.coalesce(F.expr(train), F.lit(False))).groupBy("grp")
-
-    def ask_pairs(table: pa.Table) -> pa.Table:
-        return blocks(table.column("grp")[0].as_py(), *Tokens(table).pairs(), groups, every=True)
-
-    def of(found: pa.Table, number: int) -> pa.Table:
-        return found.filter(pc.equal(found.column("round"), number))
-
-    def ask_words(table: pa.Table, found: pa.Table) -> pa.Table:
-        keys, data = Tokens(table).words(answers(found, PAIR))
-        return blocks(table.column("grp")[0].as_py(), keys, data, groups, every=True)
-
-    def sums(found: pa.Table) -> np.ndarray:
-        return np.sum(found.column("tally").to_pylist(), axis=0)
-
-    def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        tokens = Tokens(table)
-        pair_answers, word_answers = of(found, 1), of(found, 2)
-        *pair_counts, all_pairs = sums(pair_answers)
-        *word_counts, all_words, all_tokens = sums(word_answers)
-        pairs = HashArray(np.unique(tokens.pair), answers(pair_answers, PAIR)["count"])
-        words = HashArray(np.unique(np.concatenate([tokens.word, [BEGIN]])), answers(word_answers, WORD))
-        word, context = words.find(tokens.word), words.find(tokens.before)
-        count, after = _count(word), _count(context)
-
-        off = discounts(*word_counts)
-        kinds = [word_counts[0], word_counts[1], all_words - word_counts[0] - word_counts[1]]
-        spread = float(off[1:] @ kinds) / all_pairs if all_pairs else 1.0
-        before = word["before"].astype(np.float64)
-        chance = (before - off[np.minimum(before, 3).astype(int)]) / max(all_pairs, 1) + spread / (all_words + 1)
-
-        off = discounts(*pair_counts)
-        seen = pairs.find(tokens.pair).astype(np.float64)
-        back = sum(off[k] * context[f"after{k}"] for k in (1, 2, 3))
-        known = after > 0
-        total = np.where(known, after, 1)
-        paired = (seen - off[np.minimum(seen, 3).astype(int)] + back * chance) / total
-        chance = np.where(known, paired, chance)
-
-        plain = (count + BASE_PRIOR) / (all_tokens + BASE_PRIOR * (all_words + 1))
-        first = tokens.last + 1 - tokens.counts
-        score = np.add.reduceat(np.log10(chance), first)
+    text = F.coalesce("text", F.lit(""))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = max(size // GROUP_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    key_bits = min(64, SPARE_BITS + size.bit_length())
+    chosen = F.coalesce(F.expr(train), F.lit(False)).alias("train")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), chosen)
+    by_group = rows.mapInArrow(pack_texts, GROUP).repartition("grp").groupBy("grp")
+
+    def ask_longest(group: pa.Table) -> pa.Table:
+        tokens = Tokens(group, key_bits)
+        return blocks(tokens.group, *tokens.longest(order), shards, every=True)
+
+    def ask_shorter(length: int, kind: list[tuple[str, str]]):
+        def ask(group: pa.Table, found: pa.Table) -> pa.Table:
+            tokens = Tokens(group, key_bits)
+            return blocks(tokens.group, *tokens.shorter(length, answers(found, kind)), shards, every=True)
+
+        return ask
+
+    def score(group: pa.Table, found: pa.Table) -> pa.Table:
+        tokens = Tokens(group, key_bits)
+        chance = context = None
+        for length in range(1, order + 1):
+            mine = found.filter(pc.equal(found.column("length"), length))
+            *seen_times, kinds, all_seen, all_tokens = np.sum(mine.column("tally").to_pylist(), axis=0)
+            off = discounts(*seen_times)
+            grams = tokens.grams(length)
+            keys, values = np.unique(grams), answers(mine, WORD if length == 1 else SHORTER if length < order else LONGEST)
+            check_answers(values, keys)
+            model = HashArray(keys, values)
+            place = model.find(grams)
+            seen = model.values["seen"][place[:-1]].astype(np.float64)
+            left = seen - off[np.minimum(seen, 3).astype(int)]
+            if length == 1:
+                count = model.values["count"][place[:-1]].astype(np.float64)
+                plain = np.log10((count + BASE_PRIOR) / (all_tokens + BASE_PRIOR * (kinds + 1)))
+                known, train_tokens = count > 0, int(all_tokens)
+                spread = off[1:] @ [*seen_times[:2], kinds - sum(seen_times[:2])] / all_seen if all_seen else 1.0
+                chance = left / max(all_seen, 1) + spread / (kinds + 1)
+            else:
+                total, *after = context
+                back = sum(off[n] * times for n, times in enumerate(after, 1))
+                chance = np.where(total > 0, (left + back * chance) / np.maximum(total, 1), chance)
+            if length < order:
+                place = tokens.before(place)
+                context = [model.values[name][place].astype(np.float64) for name in ("total", "after1", "after2", "after3")]
+        total = np.add.reduceat(np.log10(chance), tokens.first)
         columns = {
-            "doc_id": table.column("doc_id"),
+            "doc_id": pa.array(tokens.doc_id, pa.int64()),
             "n_tokens": tokens.counts,
-            "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
-            "train_tokens": np.full(len(first), int(all_tokens)),
-            "base_score": np.add.reduceat(np.log10(plain), first),
-            "score": score,
-            "perplexity": 10 ** (-score / tokens.counts),
+            "n_known": np.add.reduceat(known.astype(np.int64), tokens.first),
+            "train_tokens": np.full(len(total), train_tokens),
+            "base_score": np.add.reduceat(plain, tokens.first),
+            "score": total,
+            "perplexity": 10 ** (-total / tokens.counts),
         }
         return pa.table(columns)
 
-    known = answer(by_group.applyInArrow(ask_pairs, BLOCK), _merge_pairs, PAIR, _tally_pairs).withColumn("round", F.lit(1))
-    asked = by_group.cogroup(known.groupBy("grp")).applyInArrow(ask_words, BLOCK)
-    known = known.union(answer(asked, _merge_words, WORD, _tally_words).withColumn("round", F.lit(2)))
+    found = merge(by_group.applyInArrow(ask_longest, BLOCK), LONGEST)
+    known = found.withColumn("length", F.lit(order))
+    for length in range(order - 1, 0, -1):
+        longer, kind = (LONGEST if length == order - 1 else SHORTER), (SHORTER if length > 1 else WORD)
+        found = merge(by_group.cogroup(found.groupBy("grp")).applyInArrow(ask_shorter(length, longer), BLOCK), kind)
+        known = known.union(found.withColumn("length", F.lit(length)))
     result = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
     return by_group.cogroup(known.groupBy("grp")).applyInArrow(score, result)

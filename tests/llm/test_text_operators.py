@@ -61,6 +61,52 @@ def test_language_model_counts_and_beats_word_counts(rows):
     assert all(scores[i]["score"] > scores[i]["base_score"] for i in range(50, 60))
 
 
+def plain_kneser_ney(training, texts, order):
+    """log10 probabilities from dictionaries of whole n-grams; 0 stands for the start of a text and None for its end."""
+    def ngrams(text, n):
+        tokens = [0] * (order - 1) + (text or "").split() + [None]
+        return [tuple(tokens[i - n + 1 : i + 1]) for i in range(order - 1, len(tokens))]
+
+    seen = {order: Counter(g for t in training for g in ngrams(t, order))}
+    for n in range(order - 1, 0, -1):
+        seen[n] = Counter(g[1:] for g in seen[n + 1])
+    off, after = {}, {n: {} for n in seen}
+    for n, counts in seen.items():
+        times = Counter(counts.values())
+        off[n] = language_model.discounts(*(times[k] for k in (1, 2, 3, 4)))
+        for gram, count in counts.items():
+            after[n].setdefault(gram[:-1], []).append(count)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(seen[1]) + 1)
+        counts, lower = after[len(gram)].get(gram[:-1]), chance(gram[1:])
+        if not counts:
+            return lower
+        d, count = off[len(gram)], seen[len(gram)][gram]
+        return (count - d[min(count, 3)] + sum(d[min(c, 3)] for c in counts) * lower) / sum(counts)
+
+    return [sum(math.log10(chance(g)) for g in ngrams(t, order)) for t in texts]
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_matches_a_plain_one(rows, order):
+    docs = ODD[:5] + [(None, "a b a b"), (5, "a b a b"), (5, "a b a b")] + [(i, prose(i % 9, 30)[i % 4 :] + " a b" * (i % 3)) for i in range(10, 60)]
+    docs = [(i, text and text.lower()) for i, text in docs]
+    found = language_model.score_documents(rows(docs), "doc_id % 5 <> 0", order).collect()
+    wanted = plain_kneser_ney([t for i, t in docs if i is not None and i % 5], [t for _, t in docs], order)
+    pairs = sorted((-1 if i is None else i, score) for (i, _), score in zip(docs, wanted, strict=True))
+    got = sorted((-1 if r["doc_id"] is None else r["doc_id"], r["score"]) for r in found)
+    assert [i for i, _ in got] == [i for i, _ in pairs]
+    assert [score for _, score in got] == pytest.approx([score for _, score in pairs])
+
+
+def test_language_model_without_rows_or_training(rows):
+    assert language_model.score_documents(rows([]), "true").count() == 0
+    found = language_model.score_documents(rows([(1, "a b"), (2, None)]), "false").collect()
+    assert {(r["n_tokens"], r["n_known"], r["train_tokens"], r["score"]) for r in found} == {(3, 0, 0, 0.0), (1, 0, 0, 0.0)}
+
+
 def test_discounts_of_odd_counts_stay_in_range():
     assert list(language_model.discounts(0, 0, 0, 0)) == pytest.approx([0, 0.9, 1.9, 2.9])
 
