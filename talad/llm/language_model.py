@@ -44,7 +44,9 @@ class HashArray:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.file = tempfile.TemporaryFile()
-        self.keys, self.values = self._mapped(keys), self._mapped(values)
+        self.keys = self._mapped(keys)
+        names = [name for name in values.dtype.names if name != "owned"]
+        self.values = {name: self._mapped(values[name].astype(np.min_scalar_type(values[name].max(initial=0)))) for name in names}
 
     def _mapped(self, array: np.ndarray) -> np.ndarray:
         if not len(array):
@@ -54,12 +56,28 @@ class HashArray:
         self.file.flush()
         return np.memmap(self.file, array.dtype, "r", start, array.shape)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Places of keys that are all in the array; asked in order, which walks the file once."""
-        order = np.argsort(keys)
-        place = np.empty(len(keys), np.int64)
-        place[order] = np.searchsorted(self.keys, keys[order])
-        return place
+    def find(self, keys: np.ndarray) -> dict[str, np.ndarray]:
+        """Values of sorted keys that are all in the array."""
+        place = np.searchsorted(self.keys, keys)
+        return {name: values[place] for name, values in self.values.items()}
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the place of each key among them, and where each distinct one comes first."""
+    order, starts = runs_of(keys)
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(np.append(starts, len(keys))))
+    first = order[starts]
+    return keys[first], place, first
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, which take less room."""
+    return pack_array(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack_array(data, np.uint64), dtype=np.uint64)
 
 
 def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +92,7 @@ def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = np.empty(len(words), np.uint32)
         codes[common] = np.arange(len(words), dtype=np.uint32)
         values = [first + number, *(np.concatenate([k[i] for k in kept]) for i in (0, 1, 3))]
-        values += [pack_array(np.diff(words[common], prepend=np.uint64(0))), pack_array(codes[place])]
+        values += [pack_sorted(words[common]), pack_array(codes[place])]
         types = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         names = [field.split()[0] for field in GROUP.split(", ")]
         return pa.record_batch([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
@@ -105,7 +123,7 @@ class Tokens:
         self.word = np.full(self.counts.sum(), END, np.uint64)
         inner = np.ones(len(self.word), bool)
         inner[self.last] = False
-        self.word[inner] = np.cumsum(unpack_array(row["vocabulary"], np.uint64))[unpack_array(row["codes"], np.uint32)]
+        self.word[inner] = unpack_sorted(row["vocabulary"])[unpack_array(row["codes"], np.uint32)]
         self.train = np.repeat(np.array(row["train"], bool), self.counts)
 
     def before(self, grams: np.ndarray) -> np.ndarray:
@@ -124,31 +142,29 @@ class Tokens:
 
     def longest(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Distinct n-grams of the model's full length with their training counts."""
-        grams = self.grams(order)
-        ranks, starts = runs_of(grams)
-        out = np.zeros(len(starts), LONGEST)
-        out["seen"] = np.add.reduceat(np.append(self.train, False)[ranks].astype(np.int64), starts)
-        return grams[ranks][starts], out
+        keys, place, _ = numbered(self.grams(order))
+        out = np.zeros(len(keys), LONGEST)
+        out["seen"] = np.bincount(place[:-1][self.train], minlength=len(keys))
+        return keys, out
 
     def shorter(self, length: int, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct n-grams with what this group adds to their statistics.
 
         `longer` answers for the distinct n-grams one word longer; the group speaks for those that it owns.
         """
-        ranks, starts = runs_of(self.grams(length + 1))
-        check_answers(longer, starts)
+        first = numbered(self.grams(length + 1))[2]
+        check_answers(longer, first)
         spoken = (longer["owned"] > 0) & (longer["seen"] > 0)
-        place, seen = ranks[starts][spoken], longer["seen"][spoken]
-        grams = self.grams(length)
-        keys = np.unique(grams)
+        first, seen = first[spoken], longer["seen"][spoken]
+        keys, place, _ = numbered(self.grams(length))
         out = np.zeros(len(keys), SHORTER if length > 1 else WORD)
-        out["seen"] = np.bincount(np.searchsorted(keys, grams[place]), minlength=len(keys))
-        context = np.searchsorted(keys, self.before(grams)[place])
+        out["seen"] = np.bincount(place[first], minlength=len(keys))
+        context = self.before(place)[first]
         out["total"] = np.bincount(context, seen, len(keys))
         for name, chosen in (("after1", seen == 1), ("after2", seen == 2), ("after3", seen > 2)):
             out[name] = np.bincount(context[chosen], minlength=len(keys))
         if length == 1:
-            out["count"] = np.bincount(np.searchsorted(keys, self.word[self.train]), minlength=len(keys))
+            out["count"] = np.bincount(place[:-1][self.train], minlength=len(keys))
         return keys, out
 
 
@@ -167,7 +183,7 @@ def merge(asked: DataFrame, kind: list[tuple[str, str]]) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("grp")  # the same owner if the task runs again
-        parts = [unpack_array(k.as_py(), np.uint64) for k in table.column("keys")]
+        parts = [unpack_sorted(k.as_py()) for k in table.column("keys")]
         sent = np.concatenate([unpack_array(d.as_py(), kind) for d in table.column("data")])
         order, starts = runs_of(np.concatenate(parts))
         sums = np.zeros(len(starts), kind)
@@ -211,12 +227,12 @@ def score_documents(docs: DataFrame, train: str, order: int = ORDER) -> DataFram
 
     def ask_longest(group: pa.Table) -> pa.Table:
         tokens = Tokens(group, key_bits)
-        return blocks(tokens.group, *tokens.longest(order), shards, every=True)
+        return blocks(tokens.group, *tokens.longest(order), shards, every=True, pack_keys=pack_sorted)
 
     def ask_shorter(length: int, kind: list[tuple[str, str]]):
         def ask(group: pa.Table, found: pa.Table) -> pa.Table:
             tokens = Tokens(group, key_bits)
-            return blocks(tokens.group, *tokens.shorter(length, answers(found, kind)), shards, every=True)
+            return blocks(tokens.group, *tokens.shorter(length, answers(found, kind)), shards, every=True, pack_keys=pack_sorted)
 
         return ask
 
@@ -227,15 +243,14 @@ def score_documents(docs: DataFrame, train: str, order: int = ORDER) -> DataFram
             mine = found.filter(pc.equal(found.column("length"), length))
             *seen_times, kinds, all_seen, all_tokens = np.sum(mine.column("tally").to_pylist(), axis=0)
             off = discounts(*seen_times)
-            grams = tokens.grams(length)
-            keys, values = np.unique(grams), answers(mine, WORD if length == 1 else SHORTER if length < order else LONGEST)
+            keys, place, _ = numbered(tokens.grams(length))
+            values = answers(mine, WORD if length == 1 else SHORTER if length < order else LONGEST)
             check_answers(values, keys)
-            model = HashArray(keys, values)
-            place = model.find(grams)
-            seen = model.values["seen"][place[:-1]].astype(np.float64)
+            model = HashArray(keys, values).find(keys)
+            seen = model["seen"][place[:-1]].astype(np.float64)
             left = seen - off[np.minimum(seen, 3).astype(int)]
             if length == 1:
-                count = model.values["count"][place[:-1]].astype(np.float64)
+                count = model["count"][place[:-1]].astype(np.float64)
                 plain = np.log10((count + BASE_PRIOR) / (all_tokens + BASE_PRIOR * (kinds + 1)))
                 known, train_tokens = count > 0, int(all_tokens)
                 spread = off[1:] @ [*seen_times[:2], kinds - sum(seen_times[:2])] / all_seen if all_seen else 1.0
@@ -246,7 +261,7 @@ def score_documents(docs: DataFrame, train: str, order: int = ORDER) -> DataFram
                 chance = np.where(total > 0, (left + back * chance) / np.maximum(total, 1), chance)
             if length < order:
                 place = tokens.before(place)
-                context = [model.values[name][place].astype(np.float64) for name in ("total", "after1", "after2", "after3")]
+                context = [model[name][place].astype(np.float64) for name in ("total", "after1", "after2", "after3")]
         total = np.add.reduceat(np.log10(chance), tokens.first)
         columns = {
             "doc_id": pa.array(tokens.doc_id, pa.int64()),

@@ -48,11 +48,18 @@ def unpack_array(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(dtype)
 
 
-def blocks(group: int, keys: np.ndarray, data: np.ndarray, shards: int, every: bool = False) -> pa.Table:
+def blocks(
+    group: int,
+    keys: np.ndarray,
+    data: np.ndarray,
+    shards: int,
+    every: bool = False,
+    pack_keys: Callable[[np.ndarray], bytes] = pack_array,
+) -> pa.Table:
     """Cut sorted distinct unsigned keys, with a value for each, into a block per shard; `every`: empty ones too."""
     edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    rows = [(s, group, pack_array(keys[a:b]), pack_array(data[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a or every]
+    rows = [(s, group, pack_keys(keys[a:b]), pack_array(data[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a or every]
     columns = list(zip(*rows, strict=True)) if rows else [[]] * 4
     types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["shard", "grp", "keys", "data"])
