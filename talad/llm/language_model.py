@@ -198,7 +198,8 @@ def merge(asked: DataFrame, kind: list[tuple[str, str]]) -> DataFrame:
         tallies = pa.array([[float(t) for t in tally]] * len(parts), pa.list_(pa.float64()))
         return pa.table([table.column("shard"), table.column("grp"), found, tallies], names=["shard", "grp", "data", "tally"])
 
-    return asked.groupBy("shard").applyInArrow(run, "shard int, grp int, data binary, tally array<double>")
+    found = asked.groupBy("shard").applyInArrow(run, "shard int, grp int, data binary, tally array<double>")
+    return found.repartition("grp")  # once for all steps that read it
 
 
 def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
