@@ -40,22 +40,33 @@ def one_sale_a_day(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("flagged", double).withColumn("cancelled", F.col("cancelled") | F.col("flagged"))
 
 
-def clean_sheets(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Clean tables by sheet name, and the rows that cannot be typed: table_name, row_no, market_id, reason."""
-    vendors, bad_vendors = sheets.load_vendor_sheet(raw["vendor_sheet"])
-    leave, bad_leave = sheets.load_leave_sheet(raw["leave_log"])
-    bookings, bad_bookings = sheets.load_booking_sheet(raw["daily_bookings"])
-    queue, activity = sheets.load_queue_sheet(raw["floating_queue"]), sheets.load_activity_sheet(raw["activity_log"])
+def clean_sheets(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Clean tables by sheet name."""
+    return {
+        "vendor_sheet": sheets.load_vendor_sheet(raw["vendor_sheet"])[0],
+        "leave_log": one_leave_a_day(sheets.load_leave_sheet(raw["leave_log"])[0]),
+        "daily_bookings": one_sale_a_day(sheets.load_booking_sheet(raw["daily_bookings"])[0]),
+        "floating_queue": sheets.load_queue_sheet(raw["floating_queue"]), "activity_log": sheets.load_activity_sheet(raw["activity_log"]),
+    }
+
+
+def untyped_rows(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
+    """The rows that cannot be typed: table_name, row_no, market_id, reason.
+
+    Clean tables keep such rows, so what was written is read instead of typing every sheet again. Only vendors without a
+    stall are left out of theirs, which is why the vendor sheet is read from ``raw``.
+    """
+    queue, activity = clean["floating_queue"], clean["activity_log"]
     no_day = F.lit("bad_date").alias("reason")
     bad = {
-        "vendor_sheet": bad_vendors, "leave_log": bad_leave, "daily_bookings": bad_bookings,
+        "vendor_sheet": sheets.load_vendor_sheet(raw["vendor_sheet"])[1],
+        "leave_log": sheets.bad_leave(clean["leave_log"]),
+        "daily_bookings": sheets.bad_bookings(clean["daily_bookings"]),
         "floating_queue": queue.filter("market_date is null").select("row_no", "market_id", no_day).unionByName(
             queue.filter("not status_ok").select("row_no", "market_id", F.lit("bad_status").alias("reason"))),
         "activity_log": activity.filter("event_day is null").select("row_no", "market_id", no_day),
     }
-    clean = {"vendor_sheet": vendors, "leave_log": one_leave_a_day(leave), "daily_bookings": one_sale_a_day(bookings),
-             "floating_queue": queue, "activity_log": activity}
-    return clean, reduce(DataFrame.unionByName, [rows.withColumn("table_name", F.lit(name)) for name, rows in bad.items()])
+    return reduce(DataFrame.unionByName, [rows.withColumn("table_name", F.lit(name)) for name, rows in bad.items()])
 
 
 def control_counts(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from talad.operators.migration import SHEET_COLUMNS
+from talad.operators.migration import SHEET_COLUMNS, untyped_rows
 from talad.plans import sheet_jobs
 from talad.sources.tables import conform_schema, read_table, scan_sheet_exports
 
@@ -50,6 +50,9 @@ def test_migration_writes_clean_tables_and_counts(spark, exports, tmp_path):
     assert {r["row_no"] for r in live} == {2, 4, 5}
     bad = Counter((r["table_name"], r["row_no"], r["reason"]) for r in read_table(spark, out, "quarantine").collect())
     assert bad == Counter([("leave_log", 3, "bad_date"), ("daily_bookings", 3, "bad_price"), ("daily_bookings", 4, "bad_date"), ("daily_bookings", 5, "bad_date")])
+    vendors = {"vendor_sheet": read_table(spark, f"{out}/raw", "vendor_sheet")}
+    clean = {name: read_table(spark, f"{out}/clean", name) for name in SHEET_COLUMNS}
+    assert Counter((r["table_name"], r["row_no"], r["reason"]) for r in untyped_rows(vendors, clean).collect()) == bad
 
 
 def test_tables_survive_the_way_through_files(spark, sf0001, tmp_path):
